@@ -26,7 +26,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 6)
+        return round(v, 6)  # both sides round, so a difference of one unit can appear
     if isinstance(v, decimal.Decimal):
         return round(float(v), 6)
     if isinstance(v, dt.datetime):
@@ -69,7 +69,7 @@ def _close(a, b) -> bool:
         return False
     for x, y in zip(a, b):
         if isinstance(x, float) and isinstance(y, float):
-            if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6):
+            if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1.5e-6):
                 return False
         elif x != y:
             return False
