@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -33,3 +34,23 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     write_table(df, path, partition_by, mode="append")
+
+
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing is stored there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return None
+        raise
+
+
+def append_new(spark: SparkSession, df: DataFrame, path: str, keys: list[str],
+               partition_by: list[str] | None = None) -> DataFrame:
+    """Append only rows whose key is not stored yet, so a rerun over the same
+    input adds nothing. Returns the rows that were new."""
+    stored = read_if_exists(spark, path)
+    new = df if stored is None else df.join(stored.select(*keys), keys, "left_anti")
+    append_table(new, path, partition_by)
+    return new
