@@ -37,11 +37,13 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing is stored there yet."""
+    """The Parquet table at ``path``, or None when nothing is stored there yet
+    (no folder, or a folder without data files)."""
     try:
         return spark.read.parquet(path)
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+        text = str(exc)
+        if "PATH_NOT_FOUND" in text or "Path does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text:
             return None
         raise
 
