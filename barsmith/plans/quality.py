@@ -51,19 +51,24 @@ def find_data_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_curated(curated: DataFrame, out_dir: str) -> dict[str, str]:
-    """Store curated bars in one pass, partitioned by outcome and UTC date.
-
-    ``outcome=accepted`` is the clean bar table; ``outcome=rejected`` and
-    ``outcome=duplicate`` together are the quarantine, each row with its
-    reasons. Returns the folder of each part.
+    """Store curated bars in one pass, partitioned by outcome.
+
+    ``outcome=accepted`` is the clean bar table, partitioned further by UTC
+    ``bar_date``; ``outcome=rejected`` and ``outcome=duplicate`` together are
+    the quarantine, each row with its reasons. The quarantine is small next
+    to the clean table, so it is not split by day: that would write one small
+    file per day and task. The ``rebalance`` hint lets adaptive execution
+    split a hot day over several tasks and merge small ones. Returns the
+    folder of each part.
     """
     outcome = F.when(F.col("duplicate"), F.lit("duplicate")).when(F.col("accepted"), F.lit("accepted")).otherwise(F.lit("rejected"))
     reasons = F.when(F.col("duplicate"), F.array(F.lit("duplicate"))).otherwise(F.col("reasons"))
     staged = curated.select(
         *BAR_COLUMNS, "accepted", reasons.alias("reasons"), outcome.alias("outcome"),
-        F.to_date("timestamp").alias("bar_date"),
+        F.when(outcome == "accepted", F.to_date("timestamp")).alias("bar_date"),
     )
-    (staged.repartition("outcome", "bar_date").sortWithinPartitions("symbol", "timestamp")
+    (staged.hint("rebalance", "outcome", "bar_date")
+        .sortWithinPartitions("outcome", "bar_date", "symbol", "timestamp")
         .write.partitionBy("outcome", "bar_date").parquet(out_dir))
     return {k: f"{out_dir}/outcome={k}" for k in ("accepted", "rejected", "duplicate")}
 

@@ -71,3 +71,19 @@ def test_curated_rows_are_conserved(spark, sf01):
     ).first()
     assert counts.a + counts.r + counts.d == bars.count()
     assert counts.a > 0 and counts.r > 0 and counts.d > 0
+
+
+def test_stored_curation_conserves_rows(spark, odd, tmp_dir):
+    from barsmith.sources.tables import read_table
+
+    bars = read_table(spark, odd, "market_data")
+    curated = Q.curate_bars(bars, read_table(spark, odd, "symbols"))
+    parts = P.write_curated(curated, f"{tmp_dir}/bars")
+    stored = spark.read.parquet(f"{tmp_dir}/bars")
+    assert stored.count() == bars.count()
+    by_outcome = {r["outcome"]: (r["n"], r["dated"]) for r in stored.groupBy("outcome").agg(
+        F.count("*").alias("n"), F.count("bar_date").alias("dated")).collect()}
+    accepted, dated = by_outcome["accepted"]
+    assert accepted == dated, "every accepted bar sits in its day folder"
+    assert all(d == 0 for k, (_, d) in by_outcome.items() if k != "accepted")
+    assert spark.read.parquet(parts["accepted"]).count() == accepted
