@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -22,10 +23,12 @@ def read_tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataF
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 mode: str = "errorifexists") -> None:
     """Write a table as Parquet; partitioned writes cluster rows by partition
-    first so each task writes few files."""
+    first so each task writes few files. The ``rebalance`` hint (rather than
+    ``repartition``) lets adaptive execution split a partition value that
+    holds a large share of the rows over several tasks."""
     writer_df = df
     if partition_by:
-        writer_df = df.repartition(*partition_by).sortWithinPartitions(*partition_by)
+        writer_df = df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by)
     writer = writer_df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -48,11 +51,34 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def append_new(spark: SparkSession, df: DataFrame, path: str, keys: list[str],
+def new_by_key(spark: SparkSession, df: DataFrame, path: str, keys: list[str],
                partition_by: list[str] | None = None) -> DataFrame:
-    """Append only rows whose key is not stored yet, so a rerun over the same
-    input adds nothing. Returns the rows that were new."""
+    """Rows of ``df`` whose key is not stored at ``path`` yet.
+
+    When the stored table is partitioned by columns that the key determines
+    (a bar's date follows from its timestamp), only the stored partitions
+    that ``df`` touches are read: their values are collected first (one row
+    per distinct partition value, a calendar-bounded list) and become a
+    partition filter on the scan, so an append never reads the whole table.
+    """
     stored = read_if_exists(spark, path)
-    new = df if stored is None else df.join(stored.select(*keys), keys, "left_anti")
-    append_table(new, path, partition_by)
-    return new
+    if stored is None:
+        return df
+    if not partition_by:
+        return df.join(stored.select(*keys), keys, "left_anti")
+    touched = [tuple(r) for r in df.select(*partition_by).distinct().collect()]
+    if not touched:
+        return df
+    if len(partition_by) == 1:
+        prune = F.col(partition_by[0]).isin([t[0] for t in touched])
+    else:
+        prune = F.struct(*partition_by).isin([F.struct(*[F.lit(v) for v in t]) for t in touched])
+    seen = stored.where(prune).select(*keys, *partition_by)
+    return df.join(seen, [*keys, *partition_by], "left_anti")
+
+
+def append_new(spark: SparkSession, df: DataFrame, path: str, keys: list[str],
+               partition_by: list[str] | None = None) -> None:
+    """Append only rows whose key is not stored yet, so a rerun over the same
+    input adds nothing. ``partition_by`` columns must follow from the key."""
+    append_table(new_by_key(spark, df, path, keys, partition_by), path, partition_by)
