@@ -40,6 +40,34 @@ def coerce_features(df: DataFrame, time_col: str = "timestamp", value_col: str =
     )
 
 
+FEATURE_ROW_COLUMNS = ["symbol", "timestamp", "value", "trade_outcome"]
+
+
+def feature_rows(requested: DataFrame, features: DataFrame) -> DataFrame:
+    """Stored feature rows (symbol, timestamp, value, trade_outcome) for
+    every requested symbol: its features with an absent timestamp, value or
+    outcome defaulting to 0, 0 and 1, or one row (symbol, 0, 0, 1) when the
+    symbol has no features at all, so every request leaves a trace.
+
+    The features keep their own partitioning: they are filtered by a
+    semi-join with the requested symbols (a small, broadcastable side), and
+    the default rows come from an anti-join of the requests with the
+    distinct feature symbols, so a symbol with many rows never gathers in
+    one task.
+    """
+    wanted = requested.select("symbol").where(c("symbol").isNotNull()).distinct()
+    fields = {"timestamp": (T.DoubleType(), 0.0), "value": (T.DoubleType(), 0.0),
+              "trade_outcome": (T.IntegerType(), 1)}
+    cols = [c("symbol")]
+    for name, (kind, default) in fields.items():
+        have = c(name).cast(kind) if name in features.columns else F.lit(None).cast(kind)
+        cols.append(F.coalesce(have, F.lit(default).cast(kind)).alias(name))
+    present = features.join(wanted, "symbol", "left_semi").select(*cols)
+    missing = wanted.join(features.select("symbol").distinct(), "symbol", "left_anti").select(
+        "symbol", *[F.lit(default).cast(kind).alias(name) for name, (kind, default) in fields.items()])
+    return present.unionByName(missing)
+
+
 def string_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from barsmith.operators import features as X
 from barsmith.operators import ingest as I
 from barsmith.plans.backtest import busiest_symbol
+from barsmith.plans.ingest import INGEST_VENDOR_BARS_SQL
 from barsmith.session import run_folder
 from barsmith.sources.tables import append_table, read_table
 
@@ -21,6 +22,20 @@ def coerce_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.coerce_features(metrics)
 
 
+def store_features(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Feature rows for every listed symbol from its vendor bars (time in
+    epoch seconds, the close as value, no outcome known so 1), appended to
+    ``out_dir/features``; a listed symbol without bars gets one default
+    row. Returns what was stored."""
+    bars = I.vendor_bars(read_table(spark, tables_dir, "vendor_responses"), read_table(spark, tables_dir, "symbols"))
+    features = bars.select("symbol", X.epoch_seconds(c("timestamp")).alias("timestamp"),
+                           X.numeric_value(c("close")).alias("value"))
+    rows = X.feature_rows(read_table(spark, tables_dir, "symbols"), features)
+    target = (out_dir or run_folder(spark, "store_features")) + "/features"
+    append_table(rows, target)
+    return spark.read.parquet(target)
+
+
 def one_hot_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Metric samples with metric_name and metadata one-hot encoded."""
     return X.one_hot_encode(read_table(spark, tables_dir, "system_metrics"))
@@ -85,3 +100,14 @@ SELECT id, epoch_ms("timestamp") / 1000.0 AS "timestamp",
        1 AS trade_outcome
 FROM system_metrics
 """
+
+STORE_FEATURES_SQL = f"""
+WITH b AS ({INGEST_VENDOR_BARS_SQL}),
+wanted AS (SELECT DISTINCT symbol FROM symbols WHERE symbol IS NOT NULL)
+SELECT b.symbol, epoch_ms(b."timestamp") / 1000.0 AS "timestamp",
+       CASE WHEN b.close IS NULL OR isnan(CAST(b.close AS DOUBLE)) THEN 0.0 ELSE CAST(b.close AS DOUBLE) END AS value,
+       1 AS trade_outcome
+FROM b WHERE b.symbol IN (SELECT symbol FROM wanted)
+UNION ALL
+SELECT symbol, 0.0, 0.0, 1 FROM wanted WHERE symbol NOT IN (SELECT symbol FROM b WHERE symbol IS NOT NULL)
+"""

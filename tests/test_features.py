@@ -61,3 +61,20 @@ def test_combine_history_tags(spark, sf01):
     history = P.combine_history(spark, sf01)
     tags = {(r.source, r.tag) for r in history.select("source", "tag").distinct().collect()}
     assert tags == {("details", "FILING"), ("quote", "QUOTE")}
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_store_features_matches_sql(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    assert_same(P.store_features(spark, tables), duck(tables), P.STORE_FEATURES_SQL)
+
+
+def test_feature_rows_defaults(spark):
+    requested = spark.createDataFrame([("AAA",), ("BBB",), ("BBB",), (None,)], "symbol string")
+    features = spark.createDataFrame(
+        [("AAA", 10.0, None), ("AAA", None, 2.5), ("ZZZ", 1.0, 1.0)], "symbol string, timestamp double, value double")
+    got = sorted(tuple(r) for r in X.feature_rows(requested, features).collect())
+    assert got == [("AAA", 0.0, 2.5, 1), ("AAA", 10.0, 0.0, 1), ("BBB", 0.0, 0.0, 1)]
+    nothing = features.limit(0)
+    assert sorted(tuple(r) for r in X.feature_rows(requested, nothing).collect()) == [
+        ("AAA", 0.0, 0.0, 1), ("BBB", 0.0, 0.0, 1)]
