@@ -39,11 +39,13 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     write_table(df, path, partition_by, mode="append")
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_exists(spark: SparkSession, path: str, base_path: str | None = None) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing is stored there yet
-    (no folder, or a folder without data files)."""
+    (no folder, or a folder without data files). ``path`` may be a glob over
+    partition folders of the table at ``base_path``."""
+    reader = spark.read if base_path is None else spark.read.option("basePath", base_path)
     try:
-        return spark.read.parquet(path)
+        return reader.parquet(path)
     except AnalysisException as exc:
         text = str(exc)
         if "PATH_NOT_FOUND" in text or "Path does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text:
