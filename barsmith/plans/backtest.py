@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from barsmith.operators import bars as B
 from barsmith.operators import ingest as I
+from barsmith.operators import quality as Q
 from barsmith.plans.ingest import INGEST_VENDOR_BARS_SQL
 from barsmith.session import parse_date, parse_time, run_folder
 from barsmith.sources.tables import append_new, read_table
@@ -76,6 +77,45 @@ def backtest_bars(bars: DataFrame, vendor: DataFrame, symbols: DataFrame, reques
     )
 
 
+def batch_bars(vendor: DataFrame, symbols: DataFrame, requested: DataFrame, start="2024-01-01",
+               end="2024-12-31") -> tuple[DataFrame, DataFrame]:
+    """Vendor bars of many symbols between two UTC dates (inclusive), each
+    symbol all or nothing: a symbol whose series fails the bar validation
+    (ordered prices, non-negative volume, positive vwap; nulls fail) is
+    dropped whole, the others come through.
+
+    Returns ``(bars, errors)``: the bars of the symbols that passed, and one
+    row per requested symbol that gave none, with ``errors`` naming the
+    failed rules or ``no_data``. The verdict is one grouped aggregate and
+    the passing symbols a small semi-join side, so no symbol's bars are
+    gathered in one place.
+    """
+    lo, hi = parse_date(start), parse_date(end)
+    if hi < lo:
+        raise ValueError(f"end {hi} is before start {lo}")
+    wanted = requested.select(F.upper(F.trim("symbol")).alias("symbol")).distinct()
+    if wanted.where(c("symbol").isNull() | (c("symbol") == "")).limit(1).count():
+        raise ValueError("a requested symbol is empty")
+    in_dates = F.to_date("timestamp").between(F.lit(lo), F.lit(hi))
+    fetched = I.vendor_bars(vendor, symbols).where(in_dates).join(wanted, "symbol", "left_semi")
+    verdict = Q.validate_bars(fetched)
+    passed = verdict.where(c("valid")).select("symbol")
+    failed = verdict.where(~c("valid")).select("symbol", "errors")
+    empty = wanted.join(verdict.select("symbol"), "symbol", "left_anti").select(
+        "symbol", F.array(F.lit("no_data")).alias("errors"))
+    bars = fetched.join(passed, "symbol", "left_semi").select(*BAR_FIELDS)
+    return bars, failed.unionByName(empty)
+
+
+def ingest_bars_batch(spark: SparkSession, tables_dir: str, requested: list[str] | None = None,
+                      start="2024-01-01", end="2024-12-31") -> DataFrame:
+    """Calendar-2024 vendor bars of every listed symbol (or the given ones),
+    symbols failing validation dropped whole."""
+    vendor, symbols = read_table(spark, tables_dir, "vendor_responses"), read_table(spark, tables_dir, "symbols")
+    wanted = symbols.select("symbol") if requested is None else spark.createDataFrame([(s,) for s in requested], "symbol string")
+    return batch_bars(vendor, symbols, wanted, start, end)[0]
+
+
 def backtest_dataset(spark: SparkSession, tables_dir: str, requested: list[str] | None = None,
                      start="2024-01-01", end="2024-12-31") -> DataFrame:
     """Backtest bars for every listed symbol (or the given ones); fetched
@@ -119,3 +159,22 @@ WHERE CAST("timestamp" AS DATE) BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'
   AND symbol IN (SELECT symbol FROM symbols)
   AND symbol NOT IN (SELECT symbol FROM stored)
 """
+
+# Vendor bars of listed symbols dated in 2024, without the symbols that have
+# any bar failing the series rules.
+INGEST_BARS_BATCH_SQL = f"""
+WITH b AS ({INGEST_VENDOR_BARS_SQL}),
+w AS (SELECT DISTINCT upper(trim(symbol)) AS symbol FROM symbols),
+f AS (
+  SELECT * FROM b
+  WHERE CAST("timestamp" AS DATE) BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'
+    AND symbol IN (SELECT symbol FROM w)
+),
+bad AS (
+  SELECT symbol FROM f GROUP BY symbol
+  HAVING NOT bool_and(coalesce(low <= open AND open <= high AND low <= close AND close <= high, false))
+      OR NOT bool_and(coalesce(volume >= 0 AND vwap > 0, false))
+)
+SELECT symbol, "timestamp", data_type, open, high, low, close, volume, vwap
+FROM f WHERE symbol NOT IN (SELECT symbol FROM bad)
+"""

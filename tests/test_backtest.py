@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barsmith.plans import backtest as P
+from barsmith.sources.tables import read_table
 from compare import assert_same, duck
 
 
@@ -40,3 +41,29 @@ def test_backtest_prefers_stored_bars(spark, sf01):
     data = P.backtest_dataset(spark, sf01)
     both = data.groupBy("symbol").agg(F.countDistinct("origin").alias("n")).where("n > 1")
     assert both.count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_batch_bars_match_sql(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    assert_same(P.ingest_bars_batch(spark, tables), duck(tables), P.INGEST_BARS_BATCH_SQL, allow_empty=True)
+
+
+def test_batch_bars_account_for_every_symbol(spark, sf01):
+    vendor, symbols = read_table(spark, sf01, "vendor_responses"), read_table(spark, sf01, "symbols")
+    wanted = spark.createDataFrame([("aapl ",), ("NOPE",)], "symbol string").unionByName(symbols.select("symbol"))
+    bars, errors = P.batch_bars(vendor, symbols, wanted)
+    passed = {r.symbol for r in bars.select("symbol").distinct().collect()}
+    failed = {r.symbol: r.errors for r in errors.collect()}
+    assert not passed & failed.keys()
+    assert passed | failed.keys() == {r.symbol for r in wanted.selectExpr("upper(trim(symbol)) AS symbol").collect()}
+    assert failed["NOPE"] == ["no_data"]
+    assert all(e and set(e) <= {"price_consistency", "positive_values", "no_data"} for e in failed.values())
+
+
+def test_batch_bars_refuse_bad_requests(spark, sf001):
+    vendor, symbols = read_table(spark, sf001, "vendor_responses"), read_table(spark, sf001, "symbols")
+    with pytest.raises(ValueError):
+        P.batch_bars(vendor, symbols, symbols.select("symbol"), "2024-02-01", "2024-01-01")
+    with pytest.raises(ValueError):
+        P.batch_bars(vendor, symbols, spark.createDataFrame([(" ",)], "symbol string"))
