@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from barsmith.operators import quality as Q
 from barsmith.schemas import BAR_COLUMNS
 from barsmith.session import run_folder
-from barsmith.sources.tables import read_table
+from barsmith.sources.tables import read_table, read_tables
 
 
 def check_bar_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,13 +33,13 @@ def check_unique_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = lambda n: read_table(spark, tables_dir, n)
-    return Q.check_foreign_keys(t("strategies"), t("users"), t("trades"))
+    strategies, users, trades = read_tables(spark, tables_dir, "strategies", "users", "trades")
+    return Q.check_foreign_keys(strategies, users, trades)
 
 
 def integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = lambda n: read_table(spark, tables_dir, n)
-    return Q.integrity_report(t("trades"), t("users"), t("market_data"))
+    trades, users, bars = read_tables(spark, tables_dir, "trades", "users", "market_data")
+    return Q.integrity_report(trades, users, bars)
 
 
 def validate_strict(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barsmith.operators import trading as T
 from barsmith.session import run_folder
-from barsmith.sources.tables import read_table
+from barsmith.sources.tables import read_table, read_tables
 
 
 def trades_with_strategy(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -14,8 +14,8 @@ def trades_with_strategy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trades_at_bar(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = lambda n: read_table(spark, tables_dir, n)
-    return T.trades_at_bar(t("trades"), t("strategies"), t("market_data"))
+    trades, strategies, bars = read_tables(spark, tables_dir, "trades", "strategies", "market_data")
+    return T.trades_at_bar(trades, strategies, bars)
 
 
 def bars_with_trades(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -75,7 +75,7 @@ def test_vendor_bar_rules_on_built_rows(spark):
 
 
 class ArticleReader(HTMLParser):
-    """Reference reading of article blocks with the standard HTML parser."""
+    """Brute-force reading of article blocks with the standard HTML parser."""
 
     def __init__(self, title_tag="h2", text_tag="p"):
         super().__init__(convert_charrefs=True)
@@ -109,7 +109,7 @@ class ArticleReader(HTMLParser):
             self.current[self.capture] += data
 
 
-def reference_articles(html):
+def brute_force_articles(html):
     reader = ArticleReader()
     reader.feed(html)
     reader.close()
@@ -126,7 +126,7 @@ def test_articles_match_html_parser(spark, tables, request):
     pages = vendor.where("endpoint = 'page' AND status_code = 200 AND body IS NOT NULL").select("id", "body").collect()
     assert pages
     for page in pages:
-        want = reference_articles(page.body)
+        want = brute_force_articles(page.body)
         have = [(t, s) for _, t, s in sorted(got.get(page.id, []))]
         assert have == want, page.id
 

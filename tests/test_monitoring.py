@@ -54,7 +54,8 @@ def test_threshold_truth_table(spark):
 
 
 def test_latest_sample_decides(spark):
-    ts = lambda h: dt.datetime(2024, 5, 1, h, tzinfo=dt.timezone.utc)
+    def ts(h):
+        return dt.datetime(2024, 5, 1, h, tzinfo=dt.timezone.utc)
     metrics = spark.createDataFrame(
         [(1, "cpu_usage", 95.0, ts(1)), (2, "cpu_usage", 85.0, ts(2)), (3, "cpu_usage", 90.0, ts(3))],
         "id long, metric_name string, metric_value double, timestamp timestamp")
@@ -73,8 +74,6 @@ def test_double_text_forms(spark):
 
 
 def test_quantiles_within_rank_bound(spark, sf01):
-    import duckdb  # noqa: F401
-
     got = {r.query_hash: r for r in P.query_latency_quantiles(spark, sf01).collect()}
     con = duck(sf01)
     runs = {}

@@ -30,7 +30,7 @@ def test_quality_jobs_on_odd_rows(spark, odd, job, sql):
     assert_same(job(spark, odd), duck(odd), sql, allow_empty=True)
 
 
-def test_strict_rules_on_reference_vectors(spark):
+def test_strict_rules_on_built_vectors(spark):
     import datetime as dt
     from decimal import Decimal as D
 
