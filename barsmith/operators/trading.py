@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions.columns import ts_lit
@@ -53,12 +53,27 @@ def trades_at_bar(trades: DataFrame, strategies: DataFrame, bars: DataFrame) ->
     )
 
 
+def _first_per_symbol(df: DataFrame, order: str, limit: int) -> DataFrame:
+    """At most ``limit`` rows per symbol (smallest ``order`` first). The
+    row-number filter becomes a partial group limit before the shuffle, so a
+    hot symbol sends at most ``limit`` rows per input task."""
+    w = Window.partitionBy("symbol").orderBy(order)
+    return df.where(c("symbol").isNotNull()).withColumn("_k", F.row_number().over(w)).where(c("_k") <= limit).drop("_k")
+
+
 def bars_with_trades(bars: DataFrame, trades: DataFrame, limit: int = 1000) -> DataFrame:
     """A many-to-many pairing of bars and trades on symbol, capped at
-    ``limit`` rows. The cap is pushed into every join task, so each task
-    stops after ``limit`` pairs instead of enumerating a hot symbol."""
-    b = bars.select(c("id").alias("bar_id"), "symbol", "timestamp", "close")
-    t = trades.select(c("id").alias("trade_id"), "symbol", "side", "quantity", "price", "created_at")
+    ``limit`` rows.
+
+    No more than ``limit`` bars and ``limit`` trades of one symbol can be
+    needed: a symbol with both gives at least min(pairs, limit) pairs from
+    them. So each side is cut to ``limit`` rows per symbol before the join,
+    the shuffle carries a bounded number of rows per symbol instead of both
+    tables, and the result still has min(all pairs, limit) rows.
+    """
+    b = _first_per_symbol(bars.select(c("id").alias("bar_id"), "symbol", "timestamp", "close"), "bar_id", limit)
+    t = _first_per_symbol(
+        trades.select(c("id").alias("trade_id"), "symbol", "side", "quantity", "price", "created_at"), "trade_id", limit)
     return b.join(t, "symbol", "inner").limit(limit)
 
 

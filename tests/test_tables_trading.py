@@ -67,9 +67,20 @@ def test_empty_delete_is_refused(spark, sf01):
         delete_where(read_table(spark, sf01, "trades"), {})
 
 
-def test_bars_with_trades_is_capped_and_paired(spark, sf01):
-    rows = TR.bars_with_trades(spark, sf01).collect()
-    assert 0 < len(rows) <= 1000
+@pytest.mark.parametrize("limit", [1, 7, 1000, 10**9])
+def test_bars_with_trades_is_capped_and_paired(spark, sf01, limit):
+    from barsmith.operators import trading as T
+    from barsmith.sources.tables import read_table
+
+    bars, trades = read_table(spark, sf01, "market_data"), read_table(spark, sf01, "trades")
+    rows = T.bars_with_trades(bars, trades, limit).collect()
+    pairs = duck(sf01).execute(
+        "SELECT count(*) FROM market_data b JOIN trades t ON b.symbol = t.symbol").fetchone()[0]
+    assert len(rows) == min(pairs, limit)
+    assert len({(r.bar_id, r.trade_id) for r in rows}) == len(rows)
+    bar_symbol = {r.id: r.symbol for r in bars.select("id", "symbol").collect()}
+    trade_symbol = {r.id: r.symbol for r in trades.select("id", "symbol").collect()}
+    assert all(bar_symbol[r.bar_id] == r.symbol == trade_symbol[r.trade_id] for r in rows)
 
 
 def test_strategy_counters_keep_other_keys(spark, sf01):
