@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.columns import double_text, threshold_breached, timestamp_text, ts_lit
 from barsmith.functions.ranking import top_positions, with_position
+from barsmith.functions.joins import broadcast_if_small
 from barsmith.operators.tables import newest_first
 from barsmith.schemas import DEFAULT_AS_OF
 from barsmith.session import parse_time
@@ -50,7 +51,7 @@ def latest_samples(metrics: DataFrame) -> DataFrame:
 def check_alerts(metrics: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Each rule compared with its metric's latest sample; one row per breach.
     Rules without samples are skipped; only >, <, >= and <= can breach."""
-    rules = F.broadcast(thresholds.select(c("id").alias("threshold_id"), "metric_name", "threshold", "comparison"))
+    rules = broadcast_if_small(thresholds.select(c("id").alias("threshold_id"), "metric_name", "threshold", "comparison"))
     watched = metrics.join(rules.select("metric_name").distinct(), "metric_name", "left_semi")
     latest = latest_samples(watched)
     return (
@@ -94,7 +95,7 @@ def route_notifications(alerts: DataFrame, settings: DataFrame) -> DataFrame:
     """Each open, unsent alert paired with every active channel of its
     metric, with the message text. The outbox of the delivery step."""
     pending = alerts.where((c("status") == "TRIGGERED") & (c("notification_sent") == F.lit(False)))
-    channels = F.broadcast(
+    channels = broadcast_if_small(
         settings.where(c("is_active") == F.lit(True)).select(c("id").alias("setting_id"), "metric_name", "notification_type", "config")
     )
     return pending.join(channels, "metric_name", "inner").select(

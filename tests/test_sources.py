@@ -33,3 +33,21 @@ def test_append_new_twice_adds_nothing(spark, tmp_dir):
     append_new(spark, batch, path, ["symbol", "timestamp"], ["bar_date"])
     append_new(spark, batch, path, ["symbol", "timestamp"], ["bar_date"])
     assert spark.read.parquet(path).count() == 2
+
+
+def test_broadcast_only_below_the_row_bound(spark):
+    from barsmith.functions.joins import broadcast_if_small
+
+    small = spark.range(10).withColumnRenamed("id", "k")
+    big = spark.range(100).withColumnRenamed("id", "k")
+    facts = spark.range(1000).selectExpr("id % 100 AS k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        hinted = facts.join(broadcast_if_small(small, 50), "k")._jdf.queryExecution().executedPlan().toString()
+        plain = facts.join(broadcast_if_small(big, 50), "k")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "BroadcastHashJoin" in hinted
+    assert "BroadcastHashJoin" not in plain
