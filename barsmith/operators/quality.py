@@ -209,20 +209,49 @@ def validate_strict(bars: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     return bars.select("id", (F.size(v) == 0).alias("valid"), v.alias("violations"))
 
 
-def find_data_gaps(bars: DataFrame, symbols: DataFrame) -> DataFrame:
-    """Each expected daily bar that is missing or lacks a close, between a
-    symbol's first and last bar. Crypto trades every day, the rest Monday to
-    Friday. The calendar per symbol is bounded by its date span."""
-    days = bars.select("symbol", F.to_date("timestamp").alias("d"), "close")
-    spans = days.groupBy("symbol").agg(F.min("d").alias("first"), F.max("d").alias("last"))
+def _trading_calendar(bars: DataFrame, symbols: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Per symbol of the bar table: its span of bar dates, the expected days
+    inside it (every day for crypto, Monday to Friday otherwise, also for an
+    unlisted symbol) and the days that have a bar with a close. The
+    calendar per symbol is bounded by its date span, not by its rows."""
+    days = bars.select("symbol", F.to_date("timestamp").alias("day"), "close")
+    spans = days.groupBy("symbol").agg(F.min("day").alias("first"), F.max("day").alias("last"))
     types = symbols.select("symbol", c("type").alias("_type")).where(c("symbol").isNotNull()).dropDuplicates(["symbol"])
     calendar = (
         spans.join(types, "symbol", "left")
-        .select("symbol", "_type", F.explode(F.sequence("first", "last")).alias("missing_date"))
-        .where((F.coalesce(c("_type"), F.lit("")) == "CRYPTO") | F.dayofweek("missing_date").between(2, 6))
+        .select("symbol", "_type", F.explode(F.sequence("first", "last")).alias("day"))
+        .where((F.coalesce(c("_type"), F.lit("")) == "CRYPTO") | F.dayofweek("day").between(2, 6))
+        .select("symbol", "day")
+    )
+    valued = days.where(c("close").isNotNull()).select("symbol", "day").distinct()
+    return spans, calendar, valued
+
+
+def find_data_gaps(bars: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Each expected daily bar that is missing or lacks a close, between a
+    symbol's first and last bar."""
+    _, calendar, valued = _trading_calendar(bars, symbols)
+    return calendar.join(valued, ["symbol", "day"], "left_anti").select("symbol", c("day").alias("missing_date"))
+
+
+def data_coverage(bars: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Per symbol: first and last bar date, expected days between them, days
+    with a valued bar, missing days, and coverage (present / expected; null
+    when no day is expected, as for a weekday symbol seen only on a
+    weekend). The summary of ``find_data_gaps``, one row per symbol."""
+    spans, calendar, valued = _trading_calendar(bars, symbols)
+    counts = (
+        calendar.join(valued.withColumn("_has", F.lit(1)), ["symbol", "day"], "left")
+        .groupBy("symbol")
+        .agg(F.count(F.lit(1)).alias("_expected"), F.count("_has").alias("_present"))
+    )
+    expected = F.coalesce(c("_expected"), F.lit(0)).cast("bigint")
+    present = F.coalesce(c("_present"), F.lit(0)).cast("bigint")
+    return spans.join(counts, "symbol", "left").select(
+        "symbol", c("first").alias("first_date"), c("last").alias("last_date"),
+        expected.alias("expected_days"), present.alias("present_days"), (expected - present).alias("missing_days"),
+        F.try_divide(present.cast("double"), expected.cast("double")).alias("coverage"),
     )
-    valued = days.where(c("close").isNotNull()).select("symbol", c("d").alias("missing_date")).distinct()
-    return calendar.join(valued, ["symbol", "missing_date"], "left_anti").select("symbol", "missing_date")
 
 
 CURATE_RULES = ["high_low", "open_range", "close_range", "volume", "unknown_symbol", "future", "type_mismatch"]

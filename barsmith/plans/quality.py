@@ -50,6 +50,12 @@ def find_data_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.find_data_gaps(read_table(spark, tables_dir, "market_data"), read_table(spark, tables_dir, "symbols"))
 
 
+def data_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How complete each symbol's daily bar series is between its first and
+    last bar."""
+    return Q.data_coverage(read_table(spark, tables_dir, "market_data"), read_table(spark, tables_dir, "symbols"))
+
+
 def write_curated(curated: DataFrame, out_dir: str) -> dict[str, str]:
     """Store curated bars in one pass, partitioned by outcome.
 
@@ -200,6 +206,29 @@ WHERE (coalesce(type, '') = 'CRYPTO' OR isodow(missing_date) <= 5)
   AND NOT EXISTS (SELECT 1 FROM d WHERE d.symbol = cal.symbol AND d.d = cal.missing_date AND d.close IS NOT NULL)
 """
 
+DATA_COVERAGE_SQL = """
+WITH d AS (SELECT symbol, CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS d, close FROM market_data),
+spans AS (SELECT symbol, min(d) AS f, max(d) AS l FROM d GROUP BY symbol),
+cal AS (
+  SELECT sp.symbol, CAST(g.x AS DATE) AS day, s.type
+  FROM spans sp
+  LEFT JOIN symbols s ON s.symbol = sp.symbol
+  CROSS JOIN LATERAL (SELECT unnest(generate_series(CAST(sp.f AS TIMESTAMP), CAST(sp.l AS TIMESTAMP), INTERVAL 1 DAY)) AS x) g
+),
+expected AS (SELECT symbol, day FROM cal WHERE coalesce(type, '') = 'CRYPTO' OR isodow(day) <= 5),
+valued AS (SELECT DISTINCT symbol, d AS day FROM d WHERE close IS NOT NULL),
+counts AS (
+  SELECT e.symbol, count(*) AS e_n, count(v.day) AS p_n
+  FROM expected e LEFT JOIN valued v ON v.symbol = e.symbol AND v.day = e.day
+  GROUP BY e.symbol
+)
+SELECT sp.symbol, sp.f AS first_date, sp.l AS last_date,
+       CAST(coalesce(e_n, 0) AS BIGINT) AS expected_days, CAST(coalesce(p_n, 0) AS BIGINT) AS present_days,
+       CAST(coalesce(e_n, 0) - coalesce(p_n, 0) AS BIGINT) AS missing_days,
+       CASE WHEN coalesce(e_n, 0) = 0 THEN NULL ELSE coalesce(p_n, 0) / e_n END AS coverage
+FROM spans sp LEFT JOIN counts c ON c.symbol = sp.symbol
+"""
+
 CURATE_MARKET_DATA_SQL = """
 WITH n AS (
   SELECT * REPLACE (upper(trim(symbol)) AS symbol, upper(source) AS source) FROM market_data

@@ -16,6 +16,7 @@ CASES = [
     (P.validate_strict, P.VALIDATE_STRICT_SQL),
     (P.find_data_gaps, P.FIND_DATA_GAPS_SQL),
     (P.curate_market_data, P.CURATE_MARKET_DATA_SQL),
+    (P.data_coverage, P.DATA_COVERAGE_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
@@ -87,3 +88,27 @@ def test_stored_curation_conserves_rows(spark, odd, tmp_dir):
     assert accepted == dated, "every accepted bar sits in its day folder"
     assert all(d == 0 for k, (_, d) in by_outcome.items() if k != "accepted")
     assert spark.read.parquet(parts["accepted"]).count() == accepted
+
+
+def test_coverage_agrees_with_gaps(spark, sf01):
+    gaps = {r.symbol: r["count"] for r in P.find_data_gaps(spark, sf01).groupBy("symbol").count().collect()}
+    for r in P.data_coverage(spark, sf01).collect():
+        assert r.missing_days == gaps.get(r.symbol, 0)
+        assert r.present_days + r.missing_days == r.expected_days
+
+
+def test_coverage_on_built_rows(spark):
+    import datetime as dt
+
+    def bar(symbol, day, close=1.0):
+        return (symbol, dt.datetime(2024, 6, day, 15, tzinfo=dt.timezone.utc), close)
+
+    # 2024-06-01 and 06-02 are a weekend; 06-03 to 06-07 are weekdays.
+    bars = spark.createDataFrame(
+        [bar("WKND", 1), bar("WKND", 2), bar("COIN", 1), bar("COIN", 4), bar("STK", 3), bar("STK", 5, None),
+         bar("STK", 7), bar("STK", 7)],
+        "symbol string, timestamp timestamp, close double")
+    symbols = spark.createDataFrame([("COIN", "CRYPTO"), ("STK", "STOCK")], "symbol string, type string")
+    got = {r.symbol: (r.expected_days, r.present_days, r.missing_days, r.coverage)
+           for r in Q.data_coverage(bars, symbols).collect()}
+    assert got == {"WKND": (0, 0, 0, None), "COIN": (4, 2, 2, 0.5), "STK": (5, 2, 3, 0.4)}
