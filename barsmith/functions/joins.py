@@ -17,3 +17,10 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     reads at most ``max_rows + 1`` rows."""
     small = df.limit(max_rows + 1).count() <= max_rows
     return F.broadcast(df) if small else df
+
+
+def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Attach the columns of ``one_row``, a global aggregate (exactly one
+    row), to every row of ``df``. The single row is broadcast; no rows are
+    paired, so the output has exactly the rows of ``df``."""
+    return df.crossJoin(F.broadcast(one_row))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.columns import double_text, threshold_breached, timestamp_text, ts_lit
 from barsmith.functions.ranking import top_positions, with_position
-from barsmith.functions.joins import broadcast_if_small
+from barsmith.functions.joins import broadcast_if_small, with_scalars
 from barsmith.operators.tables import newest_first
 from barsmith.schemas import DEFAULT_AS_OF
 from barsmith.session import parse_time
@@ -66,7 +66,7 @@ def new_alert_rows(history: DataFrame, breaches: DataFrame, as_of=DEFAULT_AS_OF)
     with ids above every existing id."""
     top = history.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max"))
     numbered = with_position(breaches, [c("threshold_id").asc()], name="_n")
-    return numbered.crossJoin(top).select(
+    return with_scalars(numbered, top).select(
         (c("_max") + c("_n")).cast("bigint").alias("id"),
         "metric_name", "threshold", c("current_value").alias("value"),
         F.lit("TRIGGERED").alias("status"), ts_lit(as_of).alias("created_at"),
@@ -192,7 +192,7 @@ def monitoring_stats(metrics: DataFrame, alerts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("alerts_count"),
         F.count_if(c("status") == "TRIGGERED").cast("bigint").alias("active_alerts"),
     )
-    return m.crossJoin(a)
+    return with_scalars(m, a)
 
 
 def slow_queries(log: DataFrame, threshold: float = 1.0, limit: int = 10) -> DataFrame:
@@ -249,7 +249,7 @@ def performance_summary(log: DataFrame, storage_bytes: Column | None = None, as_
     size = log.select(c("_metadata.file_path").alias("p"), c("_metadata.file_size").alias("s")).distinct().agg(
         F.coalesce(F.sum("s"), F.lit(0)).cast("bigint").alias("storage_bytes")
     ) if storage_bytes is None else log.sparkSession.range(1).select(storage_bytes.cast("bigint").alias("storage_bytes"))
-    out = slow.crossJoin(size).crossJoin(day).crossJoin(top)
+    out = with_scalars(with_scalars(with_scalars(slow, size), day), top)
     healthy = (c("slow_last_hour") < max_slow) & (c("storage_bytes") < max_bytes)
     return out.select(healthy.alias("healthy"), "*")
 
@@ -265,4 +265,4 @@ def run_summary(metrics: DataFrame, pattern: str = "cpu%", error_pattern: str =
     )
     if archive is None:
         return counts.withColumn("archived_bars", F.lit(None).cast("bigint"))
-    return counts.crossJoin(archive.agg(F.count(F.lit(1)).cast("bigint").alias("archived_bars")))
+    return with_scalars(counts, archive.agg(F.count(F.lit(1)).cast("bigint").alias("archived_bars")))

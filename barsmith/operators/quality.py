@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.columns import is_bad_number, timestamp_text, ts_lit, violation_list
 from barsmith.functions.keys import with_kept_id
+from barsmith.functions.joins import with_scalars
 from barsmith.schemas import ASSET_TYPES, BAR_KEY, DEFAULT_AS_OF, ORDER_TYPES, SIDES, TRADE_STATUSES
 
 c = F.col
@@ -166,7 +167,7 @@ def integrity_report(trades: DataFrame, users: DataFrame, bars: DataFrame) -> Da
         F.count_if(c("close") > c("high")).alias("close_above_high"),
         F.count_if(c("close") < c("low")).alias("close_below_low"),
     )
-    wide = orphaned.crossJoin(bar_counts)
+    wide = with_scalars(orphaned, bar_counts)
     long = wide.select(
         F.explode(
             F.array(*[

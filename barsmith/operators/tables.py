@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.columns import equals_all, ts_lit
 from barsmith.functions.ranking import top_positions, with_position
+from barsmith.functions.joins import with_scalars
 from barsmith.schemas import DEFAULT_AS_OF
 
 c = F.col
@@ -97,7 +98,7 @@ def next_ids(existing: DataFrame, new_rows: DataFrame, order: list[str], id_col:
     """Give new rows ids above every existing id, in ``order``."""
     top = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("_max"))
     numbered = with_position(new_rows, [c(x).asc() for x in order], name="_n")
-    return numbered.crossJoin(top).withColumn(id_col, (c("_max") + c("_n")).cast("bigint")).drop("_max", "_n")
+    return with_scalars(numbered, top).withColumn(id_col, (c("_max") + c("_n")).cast("bigint")).drop("_max", "_n")
 
 
 def upsert(table: DataFrame, changes: DataFrame, keys: list[str], update_cols: list[str],
