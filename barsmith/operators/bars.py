@@ -4,8 +4,10 @@ market statistics, VWAP, volatility, Sharpe ratio, returns and latest bars.
 Every statistic is one grouped plan over all symbols. Time filters are
 applied before de-duplication: all copies of a natural key share its
 timestamp, so filtering first is exact and lets the predicate reach the
-Parquet scan. Windows partition by symbol only where the rows of a symbol
-are bounded by the calendar (daily bars), never by data volume.
+Parquet scan. Windows partition by symbol only over a look-back window,
+which bounds a symbol's rows by the calendar; returns over all history use
+a range-partitioned lag instead, and the latest bar per symbol is a
+row-number filter that Spark thins map-side.
 """
 
 from __future__ import annotations
@@ -17,9 +19,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions.columns import equals_all, ts_lit
+from barsmith.functions.lag import lag_within
 from barsmith.schemas import BAR_KEY, DEFAULT_AS_OF, MONEY
 from barsmith.session import parse_time
 
+c = F.col
+
 TRADING_DAYS = 252
 RISK_FREE_RATE = 0.02
 
@@ -120,14 +125,25 @@ def volatility(bars: DataFrame, symbols: DataFrame, days: int = 30, as_of=DEFAUL
     return _per_listed_symbol(symbols, stats, "volatility", F.lit(0).cast(MONEY))
 
 
-def with_returns(bars: DataFrame) -> DataFrame:
+def with_returns(bars: DataFrame, bounded: bool = False) -> DataFrame:
     """Adds ``daily_return`` = close / previous close - 1 (double) within each
     symbol, bars ordered by timestamp then data_type; null for the first bar
-    and where the previous close is 0."""
-    w = Window.partitionBy("symbol").orderBy("timestamp", "data_type")
-    prev = F.lag("close").over(w).cast("double")
-    ret = F.when(prev == 0, F.lit(None)).otherwise(F.col("close").cast("double") / prev - 1)
-    return bars.withColumn("daily_return", ret)
+    and where the previous close is 0.
+
+    Over a symbol's whole history the previous close comes from a
+    range-partitioned lag, so a symbol with a long history is spread over
+    many tasks rather than sorted whole in one. ``bounded=True`` is for
+    inputs already cut to a look-back window, where a symbol has at most a
+    few rows per day: a plain window per symbol is then cheaper.
+    """
+    order = ["timestamp", "data_type"]
+    if bounded:
+        lagged = bars.withColumn("_prev", F.lag("close").over(Window.partitionBy("symbol").orderBy(*order)))
+    else:
+        lagged = lag_within(bars, "symbol", order, "close", "_prev")
+    prev = c("_prev").cast("double")
+    ret = F.when(prev == 0, F.lit(None)).otherwise(c("close").cast("double") / prev - 1)
+    return lagged.withColumn("daily_return", ret).drop("_prev")
 
 
 def daily_returns(bars: DataFrame, start=None, end=None) -> DataFrame:
@@ -140,7 +156,7 @@ def daily_returns(bars: DataFrame, start=None, end=None) -> DataFrame:
 def sharpe_ratio(bars: DataFrame, symbols: DataFrame, days: int = 30, as_of=DEFAULT_AS_OF) -> DataFrame:
     """(mean(r) * 252 - 0.02) / (std_pop(r) * sqrt(252)) per listed symbol over
     the look-back window, rounded to 4 places; 0 when undefined."""
-    rets = with_returns(window_bars(bars.select("id", *BAR_KEY, "close", "created_at"), days, as_of))
+    rets = with_returns(window_bars(bars.select("id", *BAR_KEY, "close", "created_at"), days, as_of), bounded=True)
     agg = rets.groupBy("symbol").agg(
         F.avg("daily_return").alias("_m"),
         F.stddev_pop("daily_return").alias("_s"),
