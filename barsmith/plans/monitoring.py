@@ -113,9 +113,19 @@ def performance_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error samples and cpu samples among the stored metrics; no archive is
+    given, so the archived-bar count is null."""
     return M.run_summary(read_table(spark, tables_dir, "system_metrics"))
 
 
+RUN_SUMMARY_SQL = """
+SELECT CAST(count(*) FILTER (WHERE metric_name LIKE '%error%' AND metric_value > 0) AS BIGINT) AS error_logs,
+       CAST(count(*) FILTER (WHERE metric_name LIKE 'cpu%') AS BIGINT) AS matching_metrics,
+       CAST(NULL AS BIGINT) AS archived_bars
+FROM system_metrics
+"""
+
+
 METRIC_HISTORY_SQL = """
 SELECT row_number() OVER (ORDER BY "timestamp" DESC, id DESC) AS position, id, metric_value, metadata, "timestamp"
 FROM system_metrics

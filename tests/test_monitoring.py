@@ -94,3 +94,9 @@ def test_performance_summary_shape(spark, sf01):
     row = P.performance_summary(spark, sf01).first()
     assert row.healthy in (True, False)
     assert row.storage_bytes > 0 and len(row.slowest) <= 5
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_run_summary_matches_sql(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    assert_same(P.run_summary(spark, tables), duck(tables), P.RUN_SUMMARY_SQL)
