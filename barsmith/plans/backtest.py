@@ -116,6 +116,15 @@ def ingest_bars_batch(spark: SparkSession, tables_dir: str, requested: list[str]
     return batch_bars(vendor, symbols, wanted, start, end)[0]
 
 
+def ingest_bars_batch_errors(spark: SparkSession, tables_dir: str, requested: list[str] | None = None,
+                             start="2024-01-01", end="2024-12-31") -> DataFrame:
+    """The symbols of a calendar-2024 batch request that gave no bars, with
+    the failed validation rules or ``no_data``."""
+    vendor, symbols = read_table(spark, tables_dir, "vendor_responses"), read_table(spark, tables_dir, "symbols")
+    wanted = symbols.select("symbol") if requested is None else spark.createDataFrame([(s,) for s in requested], "symbol string")
+    return batch_bars(vendor, symbols, wanted, start, end)[1]
+
+
 def backtest_dataset(spark: SparkSession, tables_dir: str, requested: list[str] | None = None,
                      start="2024-01-01", end="2024-12-31") -> DataFrame:
     """Backtest bars for every listed symbol (or the given ones); fetched
@@ -178,3 +187,24 @@ bad AS (
 SELECT symbol, "timestamp", data_type, open, high, low, close, volume, vwap
 FROM f WHERE symbol NOT IN (SELECT symbol FROM bad)
 """
+
+INGEST_BARS_BATCH_ERRORS_SQL = f"""
+WITH b AS ({INGEST_VENDOR_BARS_SQL}),
+w AS (SELECT DISTINCT upper(trim(symbol)) AS symbol FROM symbols),
+f AS (
+  SELECT * FROM b
+  WHERE CAST("timestamp" AS DATE) BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'
+    AND symbol IN (SELECT symbol FROM w)
+),
+v AS (
+  SELECT symbol,
+         bool_and(coalesce(low <= open AND open <= high AND low <= close AND close <= high, false)) AS price_ok,
+         bool_and(coalesce(volume >= 0 AND vwap > 0, false)) AS positive_ok
+  FROM f GROUP BY symbol
+)
+SELECT symbol, list_filter([CASE WHEN NOT price_ok THEN 'price_consistency' END,
+                            CASE WHEN NOT positive_ok THEN 'positive_values' END], lambda x: x IS NOT NULL) AS errors
+FROM v WHERE NOT (price_ok AND positive_ok)
+UNION ALL
+SELECT symbol, ['no_data'] FROM w WHERE symbol NOT IN (SELECT symbol FROM v)
+"""

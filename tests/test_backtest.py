@@ -49,6 +49,12 @@ def test_batch_bars_match_sql(spark, request, folder):
     assert_same(P.ingest_bars_batch(spark, tables), duck(tables), P.INGEST_BARS_BATCH_SQL, allow_empty=True)
 
 
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_batch_errors_match_sql(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    assert_same(P.ingest_bars_batch_errors(spark, tables), duck(tables), P.INGEST_BARS_BATCH_ERRORS_SQL)
+
+
 def test_batch_bars_account_for_every_symbol(spark, sf01):
     vendor, symbols = read_table(spark, sf01, "vendor_responses"), read_table(spark, sf01, "symbols")
     wanted = spark.createDataFrame([("aapl ",), ("NOPE",)], "symbol string").unionByName(symbols.select("symbol"))
