@@ -1,7 +1,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from barsmith.functions.lag import lag_within
+from barsmith.functions.lag import lag_within, running_max_before
 
 
 def test_lag_matches_a_plain_window_across_many_slices(spark):
@@ -23,3 +23,24 @@ def test_lag_matches_a_plain_window_across_many_slices(spark):
             spark.conf.set(k, v)
     assert slices > 1
     assert rows == sorted((tuple(r) for r in want.collect()), key=repr)
+
+
+def test_running_max_matches_a_plain_window_across_many_slices(spark):
+    import random
+
+    rng = random.Random(7)
+    rows = [("HOT", i, float(rng.randint(0, 10_000))) for i in range(3000)]
+    rows += [(f"K{k}", i, float(rng.randint(0, 100))) for k in range(15) for i in range(4)]
+    rows += [(None, 1, 5.0), (None, 2, 3.0), ("HOT", 5000, None)]
+    df = spark.createDataFrame(rows, "k string, i long, v double")
+    before = Window.partitionBy("k").orderBy("i").rowsBetween(Window.unboundedPreceding, -1)
+    want = df.withColumn("m", F.max("v").over(before))
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.shuffle.partitions", "29")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        rows_got = sorted((tuple(r) for r in running_max_before(df, "k", ["i"], "v", "m").collect()), key=repr)
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert rows_got == sorted((tuple(r) for r in want.collect()), key=repr)
