@@ -56,7 +56,9 @@ def trades_at_bar(trades: DataFrame, strategies: DataFrame, bars: DataFrame) ->
 def _first_per_symbol(df: DataFrame, order: str, limit: int) -> DataFrame:
     """At most ``limit`` rows per symbol (smallest ``order`` first). The
     row-number filter becomes a partial group limit before the shuffle, so a
-    hot symbol sends at most ``limit`` rows per input task."""
+    hot symbol sends at most ``limit`` rows per input task. Spark inserts
+    that limit for caps up to ``spark.sql.optimizer.windowGroupLimitThreshold``
+    (1000 by default); raise the setting with the cap."""
     w = Window.partitionBy("symbol").orderBy(order)
     return df.where(c("symbol").isNotNull()).withColumn("_k", F.row_number().over(w)).where(c("_k") <= limit).drop("_k")
 
