@@ -4,11 +4,39 @@ the parameters used in production."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barsmith.llm import decontaminate, language, packing, quality
+from barsmith.llm import chunks, decontaminate, language, lines, neardup, packing, quality, substrings, training_order
+from barsmith.session import run_folder
 from barsmith.sources.tables import read_table
 
 
+def without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the runs of lines that stand in an earlier one."""
+    return lines.dedup_lines(read_table(spark, tables_dir, "documents"))
+
+
+def without_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document lies in strings of 200 bytes found more than once, and a digest of the rest."""
+    found = substrings.dedup_substrings(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages that stand in an earlier one."""
+    return chunks.dedup_chunks(read_table(spark, tables_dir, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to."""
+    return neardup.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def training_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The corpus written in training order: where each sequence lies."""
+    return training_order.write_training_order(read_table(spark, tables_dir, "documents"), run_folder(spark, "shards"))
+
+
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text measures and the quality verdict of every document."""
     return quality.quality_report(read_table(spark, tables_dir, "documents"))

@@ -56,22 +56,23 @@ def bands(own: np.ndarray) -> np.ndarray:
 
 
 def _signatures(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    schema = T.StructType([T.StructField("id", documents.schema[id_col].dataType), T.StructField("n_shingles", T.LongType()),
+    schema = T.StructType([T.StructField("id", documents.schema[id_col].dataType), T.StructField("text_hash", T.LongType()),
+                           T.StructField("n_shingles", T.LongType()),
                            T.StructField("digest", T.BinaryType()), T.StructField("bands", T.ArrayType(T.LongType()))])
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, digests, keys = [], [], []
-            for text in batch.column(1):
+            for text in batch.column(2):
                 own = shingles(text.as_py())
                 sizes.append(len(own))
                 digests.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest() if len(own) else None)
                 keys.append(bands(own) if len(own) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
+                [*batch.columns[:2], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
                 names=schema.names)
 
-    return map_batches(documents.select(id_col, text_col), sign, schema)
+    return map_batches(documents.select(id_col, F.xxhash64(text_col).alias("_text_hash"), text_col), sign, schema)
 
 
 def _meeting(distinct: DataFrame) -> DataFrame:
@@ -154,7 +155,7 @@ def _linked(ids: list, sets: list[np.ndarray], percent: int) -> list[tuple]:
 def near_duplicates(documents: DataFrame, percent: int = 85, block_rows: int = 256,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose shingle sets have ``100 * shared >= percent * all``:
-    ``id_col, n_shingles, component_id, kept``.
+    ``id_col, n_shingles, component_id, kept, text_hash``.
 
     A component is named by its smallest id, and only that document is kept.
     Words are runs of characters other than ASCII white space, with A to Z in
@@ -197,6 +198,17 @@ def near_duplicates(documents: DataFrame, percent: int = 85, block_rows: int = 2
     components = connected_components(links)
     named = stored(distinct.select("digest", F.col("id").alias("first")).join(components, F.col("first") == F.col("node"), "left").select(
         "digest", F.coalesce("component", "first").alias("component")), "named")
-    found = signed.select("id", "n_shingles", "digest").join(named, "digest", "left")
+    found = signed.select("id", "text_hash", "n_shingles", "digest").join(named, "digest", "left")
     component = F.coalesce("component", "id")
-    return found.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), (F.col("id") == component).alias("kept"))
+    return found.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), (F.col("id") == component).alias("kept"), "text_hash")
+
+
+def drop_near_duplicates(documents: DataFrame, percent: int = 85, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One document of each group of near-duplicates, the one with the
+    smallest id, with all its columns. Of rows that repeat both id and text one
+    stays. Documents without an id are never dropped for a near copy."""
+    dropped = near_duplicates(documents, percent, id_col=id_col, text_col=text_col).where("NOT kept").select(
+        F.col(id_col).alias("_dropped_id"), F.col("text_hash").alias("_dropped_hash")).distinct()
+    hashed = documents.withColumn("_own_hash", F.xxhash64(text_col))
+    left = hashed.join(dropped, (F.col(id_col) == F.col("_dropped_id")) & (F.col("_own_hash") == F.col("_dropped_hash")), "left_anti")
+    return left.dropDuplicates([id_col, "_own_hash"]).select(*documents.columns)
