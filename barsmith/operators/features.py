@@ -72,36 +72,42 @@ def string_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
 
 
-def vocabulary(df: DataFrame, columns: list[str], max_values: int = 1000) -> dict[str, list[str]]:
-    """Distinct non-null values of each column, sorted, from one job. A
+def vocabulary(df: DataFrame, columns: list[str], max_values: int = 1000) -> dict[str, list[str | None]]:
+    """Distinct values of each column, sorted, null last, from one job. A
     column with more than ``max_values`` values is refused rather than
     truncated: one-hot encoding is the wrong tool for it."""
     if not columns:
         return {}
     pairs = F.explode(F.array(*[F.struct(F.lit(x).alias("k"), c(x).cast("string").alias("v")) for x in columns]))
-    seen = df.select(pairs.alias("p")).select("p.k", "p.v").where(c("v").isNotNull()).distinct()
+    seen = df.select(pairs.alias("p")).select("p.k", "p.v").distinct()
     counts = {r["k"]: r["n"] for r in seen.groupBy("k").agg(F.count(F.lit(1)).alias("n")).collect()}
     too_many = {k: n for k, n in counts.items() if n > max_values}
     if too_many:
         raise ValueError(f"too many distinct values to one-hot encode: {too_many}")
-    vocab: dict[str, list[str]] = {x: [] for x in columns}
+    vocab: dict[str, list[str | None]] = {x: [] for x in columns}
     for r in seen.collect():
         vocab[r["k"]].append(r["v"])
-    return {k: sorted(v) for k, v in vocab.items()}
+    return {k: sorted(v, key=lambda x: (x is None, x or "")) for k, v in vocab.items()}
 
 
 def one_hot_encode(df: DataFrame, columns: list[str] | None = None, max_values: int = 1000) -> DataFrame:
     """Replace each string column (or the given ones) with one 0/1 column
-    per distinct value, named ``<column>_<value>``; a null sets none."""
+    per distinct value, named ``<column>_<value>``; null is the value ``None``. Column names
+    differ in more than case: a later one that would not gets a number."""
     columns = string_columns(df) if columns is None else columns
     vocab = vocabulary(df, columns, max_values)
-    out = []
+    out, taken = [], {x.lower() for x in df.columns if x not in vocab}
     for name in df.columns:
         if name not in vocab:
             out.append(c(name))
             continue
         for value in vocab[name]:
-            out.append(F.coalesce((c(name) == F.lit(value)).cast("int"), F.lit(0)).alias(f"{name}_{value}"))
+            label, n = f"{name}_{value}", 1
+            while label.lower() in taken:
+                n += 1
+                label = f"{name}_{value}_{n}"
+            taken.add(label.lower())
+            out.append(c(name).eqNullSafe(F.lit(value)).cast("int").alias(label))
     return df.select(*out)
 
 

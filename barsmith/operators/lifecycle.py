@@ -164,7 +164,8 @@ def row_checksums(df: DataFrame) -> list[Column]:
     """Columns of an order-free checksum of a table's rows: the count and
     sums of two independent 64-bit row hashes. Equal multisets of rows give
     equal checksums."""
-    cols = [c(x) for x in df.columns]
+    # The hash skips nulls, so their places are hashed as well.
+    cols = [x for name in df.columns for x in (c(name), c(name).isNull())]
     h1 = F.xxhash64(*cols).cast("decimal(38,0)")
     h2 = F.xxhash64(F.lit("second"), *cols).cast("decimal(38,0)")
     return [F.count(F.lit(1)).alias("row_count"), F.sum(h1).cast("string").alias("checksum"),

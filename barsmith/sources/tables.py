@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +56,13 @@ def read_if_exists(spark: SparkSession, path: str, base_path: str | None = None)
         raise
 
 
+def _not_in(df: DataFrame, seen: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``df`` whose key is not in ``seen``; a null equals a null."""
+    seen = seen.select(*[F.col(k).alias(f"_seen_{k}") for k in keys])
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_seen_{k}")) for k in keys])
+    return df.join(seen, same, "left_anti")
+
+
 def new_by_key(spark: SparkSession, df: DataFrame, path: str, keys: list[str],
                partition_by: list[str] | None = None) -> DataFrame:
     """Rows of ``df`` whose key is not stored at ``path`` yet.
@@ -67,16 +77,17 @@ def new_by_key(spark: SparkSession, df: DataFrame, path: str, keys: list[str],
     if stored is None:
         return df
     if not partition_by:
-        return df.join(stored.select(*keys), keys, "left_anti")
+        return _not_in(df, stored, keys)
     touched = [tuple(r) for r in df.select(*partition_by).distinct().collect()]
     if not touched:
         return df
     if len(partition_by) == 1:
-        prune = F.col(partition_by[0]).isin([t[0] for t in touched])
+        prune = F.col(partition_by[0]).isin([t[0] for t in touched if t[0] is not None])
+        if (None,) in touched:
+            prune = F.coalesce(prune, F.lit(False)) | F.col(partition_by[0]).isNull()
     else:
         prune = F.struct(*partition_by).isin([F.struct(*[F.lit(v) for v in t]) for t in touched])
-    seen = stored.where(prune).select(*keys, *partition_by)
-    return df.join(seen, [*keys, *partition_by], "left_anti")
+    return _not_in(df, stored.where(prune), list(dict.fromkeys([*keys, *partition_by])))
 
 
 def append_new(spark: SparkSession, df: DataFrame, path: str, keys: list[str],

@@ -26,14 +26,24 @@ def test_one_hot_against_brute_force(spark, sf01):
     wide = X.one_hot_encode(metrics)
     pdf = metrics.toPandas()
     names = sorted(pdf.metric_name.dropna().unique())
-    assert [x for x in wide.columns if x.startswith("metric_name_")] == [f"metric_name_{n}" for n in names]
+    added = [x for x in wide.columns if x.startswith("metric_name_")]
+    assert len({x.lower() for x in added}) == len(added) == len(names) + pdf.metric_name.isna().any()
     got = wide.toPandas().set_index("id").sort_index()
     want = pdf.set_index("id").sort_index()
-    for n in names:
-        assert (got[f"metric_name_{n}"] == (want.metric_name == n).astype(int)).all()
+    for n, column in zip(names, added):
+        assert column.startswith(f"metric_name_{n}")
+        assert (got[column] == (want.metric_name == n).astype(int)).all()
     assert "metric_name" not in wide.columns and "metadata" not in wide.columns
 
 
+def test_one_hot_of_colliding_and_missing_values_can_be_stored(spark, tmp_dir):
+    rows = spark.createDataFrame([(1, "cpu"), (2, "CPU"), (3, None), (4, "None")], "id int, m string")
+    X.one_hot_encode(rows).write.parquet(f"{tmp_dir}/wide")
+    stored = spark.read.parquet(f"{tmp_dir}/wide").orderBy("id")
+    assert stored.columns == ["id", "m_CPU", "m_None", "m_cpu_2", "m_None_2"]
+    assert [tuple(r)[1:] for r in stored.collect()] == [(0, 0, 1, 0), (1, 0, 0, 0), (0, 0, 0, 1), (0, 1, 0, 0)]
+
+
 def test_one_hot_refuses_wide_vocabularies(spark, sf01):
     with pytest.raises(ValueError):
         X.one_hot_encode(P.read_table(spark, sf01, "system_metrics").select("id", "metadata"), max_values=3)

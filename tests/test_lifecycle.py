@@ -72,6 +72,11 @@ def test_snapshot_detects_a_changed_value(spark, sf001, tmp_dir):
     assert not L.verify_against(manifest, "users", changed).first().verified
 
 
+def test_checksum_tells_in_which_column_a_null_is(spark):
+    left, right = (spark.createDataFrame([r], "a int, b int") for r in ((5, None), (None, 5)))
+    assert L.manifest_row("t", left).first() != L.manifest_row("t", right).first()
+
+
 def test_append_batch_all_or_nothing(spark, sf001):
     table = read_table(spark, sf001, "market_data")
     good = table.where("high >= low AND open BETWEEN low AND high AND close BETWEEN low AND high AND volume >= 0")
