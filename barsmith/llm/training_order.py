@@ -26,7 +26,7 @@ from barsmith.llm.rolling import mixed
 from barsmith.llm.tokens import default_file, tokenizer
 from barsmith.session import run_folder
 
-PADDING, END_OF_DOCUMENT, TOKEN_BYTES = 0, 1, 4
+PADDING, END_OF_DOCUMENT = 0, 1
 
 
 def permuted(numbers: np.ndarray, n: int, seed: int, rounds: int = 6) -> np.ndarray:
@@ -49,13 +49,21 @@ def permuted(numbers: np.ndarray, n: int, seed: int, rounds: int = 6) -> np.ndar
     return out.astype(np.int64)
 
 
-def token_sequences(documents: DataFrame, length: int, tokenizer_file: str, text_col: str = "text") -> DataFrame:
+def narrowed(ids: bytes, token_bytes: int) -> bytes:
+    """32-bit ids in ``token_bytes`` bytes each; an error if one does not fit."""
+    own = np.frombuffer(ids, "<u4")
+    if len(own) and int(own.max()) >> 8 * token_bytes:
+        raise ValueError(f"token id {own.max()} does not fit into {token_bytes} bytes")
+    return own.astype(f"<u{token_bytes}").tobytes()
+
+
+def token_sequences(documents: DataFrame, length: int, tokenizer_file: str, text_col: str = "text", token_bytes: int = 2) -> DataFrame:
     """The ids of all documents of a task one after another, each with an end
     token, cut into sequences: ``part, nth, n_tokens, ids``. The last
     sequence of a task is padded."""
     schema = T.StructType([T.StructField("part", T.IntegerType()), T.StructField("nth", T.LongType()),
                            T.StructField("n_tokens", T.LongType()), T.StructField("ids", T.BinaryType())])
-    end, stride = END_OF_DOCUMENT.to_bytes(TOKEN_BYTES, "little"), length * TOKEN_BYTES
+    end, stride = END_OF_DOCUMENT.to_bytes(4, "little"), length * token_bytes
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, part, nth, rest = tokenizer(tokenizer_file), TaskContext.get().partitionId(), 0, b""
@@ -63,11 +71,11 @@ def token_sequences(documents: DataFrame, length: int, tokenizer_file: str, text
         def rows(own: list[bytes]) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays(
                 [pa.array([part] * len(own), pa.int32()), pa.array(range(nth, nth + len(own)), pa.int64()),
-                 pa.array([len(s) // TOKEN_BYTES for s in own], pa.int64()), pa.array([s.ljust(stride, bytes([PADDING])) for s in own], pa.binary())],
+                 pa.array([len(s) // token_bytes for s in own], pa.int64()), pa.array([s.ljust(stride, bytes([PADDING])) for s in own], pa.binary())],
                 names=schema.names)
 
         for batch in batches:
-            data = b"".join([rest, *(words.encode(text.as_py()) + end for text in batch.column(0))])
+            data = b"".join([rest, *(narrowed(words.encode(text.as_py()) + end, token_bytes) for text in batch.column(0))])
             whole = len(data) // stride * stride
             own, rest = [data[i: i + stride] for i in range(0, whole, stride)], data[whole:]
             yield rows(own)
@@ -83,25 +91,25 @@ def shard_path(folder: str, shard: int) -> str:
 
 
 def write_training_order(documents: DataFrame, folder: str, seed: int = 0, length: int = 4096, shard_sequences: int = 512,
-                         tokenizer_file: str | None = None, text_col: str = "text") -> DataFrame:
+                         tokenizer_file: str | None = None, text_col: str = "text", token_bytes: int = 2) -> DataFrame:
     """Write all documents to ``folder`` in training order and list what was
     written: ``slot, shard, byte_offset, n_tokens, ids_crc32``, a row per sequence.
 
     ``folder`` must be new and shared by all executors. Shards hold ``shard_sequences``
-    sequences of ``length`` little-endian unsigned 32-bit ids, the last shard
-    what remains. Null and empty texts are an end token alone; repeated rows
+    sequences of ``length`` little-endian unsigned ids of ``token_bytes`` bytes
+    (2 or 4; two hold vocabularies of up to 65,536 tokens), the last shard what remains. Null and empty texts are an end token alone; repeated rows
     are written each; an empty table writes nothing; other columns are ignored.
     A repeated task writes its shards again under a name of its own and moves them into place whole.
     """
     spark, staged = documents.sparkSession, run_folder(documents.sparkSession, "training_order")
-    token_sequences(documents, length, tokenizer_file or default_file(), text_col).write.parquet(staged)
+    token_sequences(documents, length, tokenizer_file or default_file(), text_col, token_bytes).write.option("compression", "zstd").parquet(staged)
     sequences = spark.read.parquet(staged)
     parts = sequences.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
     total = parts.agg(F.sum("n")).first()[0] or 0
-    # One row per task of the tokenising stage.
+    # One row per task of the tokenising stage, small enough for every task.
     before = parts.select("part", F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))
-    numbered = sequences.join(before, "part").select((F.col("before") + F.col("nth")).alias("slot"), "n_tokens", "ids")
-    stride = length * TOKEN_BYTES
+    numbered = sequences.join(F.broadcast(before), "part").select((F.col("before") + F.col("nth")).alias("slot"), "n_tokens", "ids")
+    stride = length * token_bytes
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,10 +149,11 @@ def write_training_order(documents: DataFrame, folder: str, seed: int = 0, lengt
     return spark.read.parquet(f"{staged}-listing")
 
 
-def read_sequences(folder: str, first: int, n: int, length: int = 4096, shard_sequences: int = 512) -> Iterator[np.ndarray]:
+def read_sequences(folder: str, first: int, n: int, length: int = 4096, shard_sequences: int = 512,
+                   token_bytes: int = 2) -> Iterator[np.ndarray]:
     """Up to ``n`` sequences from slot ``first`` on, read in order from a written folder."""
     store, root = fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), folder)
-    slot, stride = first, length * TOKEN_BYTES
+    slot, stride = first, length * token_bytes
     while slot < first + n:
         path = shard_path(root, slot // shard_sequences)
         if store.get_file_info(path).type == fs.FileType.NotFound:
@@ -155,5 +164,5 @@ def read_sequences(folder: str, first: int, n: int, length: int = 4096, shard_se
                 data = shard.read(stride)
                 if not data:
                     return
-                yield np.frombuffer(data, "<u4")
+                yield np.frombuffer(data, f"<u{token_bytes}")
                 slot += 1
