@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barsmith.llm.batches import map_batches
-from barsmith.llm.spans import cut_ranges, text_bytes
-from barsmith.session import run_folder
+from barsmith.llm.spans import cut_ranges, text_bytes, text_key
 
 GEAR = np.random.default_rng(9).integers(0, 2**32, 256, dtype=np.uint32)
 
+DIGEST_BYTES = 12  # 100 TB of chunks collide with odds below one in a thousand
+
 
 def chunk_ends(data: bytes, cut_bits: int = 5, max_bytes: int = 1_024) -> np.ndarray:
     """Where the chunks of ``data`` end; a longer chunk is cut every ``max_bytes``."""
@@ -42,8 +43,10 @@ def chunk_ends(data: bytes, cut_bits: int = 5, max_bytes: int = 1_024) -> np.nda
 
 def repeated_chunks(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Byte ranges ``id, text_hash, start, end`` of all chunks that stood before:
-    in a document with a smaller id, or earlier in the same one."""
-    spark, folder = documents.sparkSession, run_folder(documents.sparkSession, "chunks")
+    in a document with a smaller id, or earlier in the same one.
+
+    Texts are chunked twice, once to find the first copies and once to match
+    them, as a table of all chunks takes more room than the texts."""
     schema = T.StructType([T.StructField("id", documents.schema[id_col].dataType), *(
         T.StructField(n, t) for n, t in (("text_hash", T.LongType()), ("start", T.LongType()), ("end", T.LongType()), ("digest", T.BinaryType())))])
 
@@ -55,13 +58,12 @@ def repeated_chunks(documents: DataFrame, id_col: str = "doc_id", text_col: str
                     continue
                 ends = chunk_ends(data)
                 starts = np.concatenate([[0], ends[:-1]])
-                digests = [hashlib.blake2b(data[a:b], digest_size=16).digest() for a, b in zip(starts.tolist(), ends.tolist())]
+                digests = [hashlib.blake2b(data[a:b], digest_size=DIGEST_BYTES).digest() for a, b in zip(starts.tolist(), ends.tolist())]
                 owner = pa.array(np.full(len(ends), i))
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(owner), batch.column(1).take(owner), pa.array(starts, pa.int64()),
                                                   pa.array(ends, pa.int64()), pa.array(digests, pa.binary())], names=schema.names)
 
-    map_batches(documents.select(id_col, F.xxhash64(text_col).alias("text_hash"), text_col), split, schema).write.parquet(folder)
-    chunks = spark.read.parquet(folder)
+    chunks = map_batches(documents.select(id_col, text_key(text_col).alias("text_hash"), text_col), split, schema)
     place = F.struct("id", "text_hash", "start")
     firsts = chunks.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     return chunks.join(firsts, "digest").where(place > F.col("first")).select("id", "text_hash", "start", "end")

@@ -6,13 +6,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barsmith.llm.batches import map_batches
 
 
+def text_key(text_col: str) -> Column:
+    """Tells rows apart that repeat an id with another text; 32 bits are enough for that."""
+    return F.hash(text_col).cast("long")
+
+
 def text_bytes(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass")
 
@@ -35,7 +40,7 @@ def cut_ranges(documents: DataFrame, ranges: DataFrame, id_col: str, text_col: s
     """
     own = ranges.groupBy("id", "text_hash").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
     joined = documents.select(F.col(id_col).alias("own_id"), F.col(text_col).alias("text")).join(
-        own, F.col("own_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("text_hash")), "left")
+        own, F.col("own_id").eqNullSafe(F.col("id")) & (text_key("text") == F.col("text_hash")), "left")
     schema = T.StructType([documents.schema[id_col], *(T.StructField(n, T.LongType()) for n in ("n_bytes", "n_removed", "n_spans")),
                            T.StructField("kept", T.BinaryType())])
 

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from barsmith.llm.batches import map_batches
 from barsmith.llm.rolling import RollingHash
-from barsmith.llm.spans import cut_ranges, text_bytes
+from barsmith.llm.spans import cut_ranges, text_bytes, text_key
 from barsmith.session import run_folder
 
 PLACE_BITS = np.uint64(31)  # a text has less than 2 GB
@@ -83,7 +83,7 @@ def repeated_strings(documents: DataFrame, size: int = 200, id_col: str = "doc_i
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(owner), batch.column(1).take(owner), pa.array(starts),
                                                   pa.array(strings[starts])], names=hashed.names)
 
-    texts = documents.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
+    texts = documents.select(F.col(id_col).alias("id"), text_key(text_col).alias("text_hash"), F.col(text_col).alias("text"))
     places = stored(map_batches(texts, to_slices, sliced), "slices")
     kinds = stored(places.groupBy("anchor", "content").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "text_hash", "first", "last")).alias("one")), "kinds")
