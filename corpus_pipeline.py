@@ -26,8 +26,8 @@ def line_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    return neardup.drop_near_duplicates(docs)
+    """One document of each group whose shingle sets are 80% alike or more."""
+    return neardup.drop_near_duplicates(docs, percent=80)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from barsmith.llm import chunks, lines, neardup, substrings
 
 WORDS = [f"{a}{b}{c}" for a in ("ka", "lo", "mi", "nu", "ré") for b in ("st", "v", "nd") for c in ("an", "el", "ost", "ur")]
@@ -103,6 +104,16 @@ def test_near_duplicates_match_all_pairs(spark, block_rows):
     assert sorted(r["doc_id"] for r in left.collect()) == sorted(i for i, n in enumerate(name) if i == n)
 
 
+def test_training_data_keeps_one_of_near_copies_from_80_percent_on(spark):
+    words = [f"w{i}" for i in range(200)]
+    texts = [" ".join(words), " ".join(words[:168] + ["changed"] * 32), " ".join(["other"] * 50 + words[50:])]
+    sets = [shingle_set(t) for t in texts]
+    alike = [len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in ((0, 1), (0, 2), (1, 2))]
+    assert 0.80 <= alike[0] < 0.85 and max(alike[1:]) < 0.80
+    left = corpus_pipeline.near_dedup(spark, table(spark, texts), "")
+    assert sorted(r["doc_id"] for r in left.collect()) == [0, 2]
+
+
 @pytest.mark.parametrize("operator", [substrings.dedup_substrings, chunks.dedup_chunks, lines.dedup_lines, neardup.near_duplicates])
 def test_empty_table(spark, operator):
     assert operator(spark.createDataFrame([], "doc_id long, text string")).count() == 0
