@@ -1,12 +1,13 @@
 """Delete runs of lines that already stood in an earlier document.
 
-Winnowing over line hashes: from each line on, the shortest run of lines with
-at least ``min_words`` words is a window, and the smallest line hash in it is
-a fingerprint. Any run of that many words that repeats shares a whole window,
-and therefore a fingerprint, with its earlier copy. Windows whose fingerprint
-stands in one place only are settled at once. The others are matched as a
-whole with the first place they occur in; matching windows that overlap or
-touch extend a match to both sides, and the lines they cover are deleted.
+Winnowing over line hashes: the shortest run of lines with at least
+``min_words`` words is a window, taken from each line on and also back from
+each line, and the smallest line hash in it is a fingerprint. Windows whose
+fingerprint stands in one place only are settled at once. The others are
+matched as a whole with the first place they occur in, and the lines they
+cover are deleted. Every line of a repeated run lies in a window within that
+run: with too few words behind it, the window back from it or one that began
+before it does. So a match reaches to both ends of what is repeated.
 
 Everything is DataFrame expressions. What is compared is one small row per
 line; texts are moved once, to be cut.
@@ -29,22 +30,28 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _windows(text: Column, min_words: int) -> Column:
-    """Per line with a word: its position, and for the window from it on the
-    last position, words, hash of all lines and smallest line hash."""
+    """Windows from each line with a word on and back from it: first and last
+    position, hash of all lines and smallest line hash. A window back from a
+    line is left out where the one on from its first line is the same."""
     lines = F.filter(F.transform(F.split(text, "\n"), lambda line, i: F.struct(
         i.alias("at"), F.xxhash64(line).alias("hash"), F.regexp_count(line, F.lit(r"\S+")).alias("words"))), lambda x: x["words"] > 0)
 
-    def window(all_lines: Column) -> Column:
-        def grow(w: Column, x: Column) -> Column:
-            return F.when(w["words"] >= min_words, w).otherwise(F.struct(
-                x["at"].alias("end"), (w["words"] + x["words"]).alias("words"),
-                F.xxhash64(w["hash"], x["hash"]).alias("hash"), F.least(w["least"], x["hash"]).alias("least")))
+    def grow(w: Column, x: Column) -> Column:
+        return F.when(w["words"] >= min_words, w).otherwise(F.struct(
+            x["at"].alias("end"), (w["words"] + x["words"]).alias("words"),
+            F.xxhash64(w["hash"], x["hash"]).alias("hash"), F.least(w["least"], x["hash"]).alias("least")))
 
-        start = F.struct(F.lit(0).alias("end"), F.lit(0).alias("words"), F.lit(0).cast("long").alias("hash"), F.lit(2**63 - 1).alias("least"))
-        return F.transform(all_lines, lambda x, i: F.struct(
-            x["at"].alias("start"), F.aggregate(F.slice(all_lines, i + 1, min_words), start, grow).alias("w")))
+    def windows(all_lines: Column, back: bool) -> Column:
+        # The two directions start from different hashes, or a run would match its reverse.
+        start = F.struct(F.lit(0).alias("end"), F.lit(0).alias("words"), F.lit(int(back)).cast("long").alias("hash"), F.lit(2**63 - 1).alias("least"))
+        found = F.transform(all_lines, lambda x, i: F.struct(
+            x["at"].alias("at"), x["words"].alias("own"), F.aggregate(F.slice(all_lines, i + 1, min_words), start, grow).alias("w")))
+        whole = F.filter(found, lambda x: x["w"]["words"] - (x["own"] if back else F.lit(0)) >= min_words)
+        return F.transform(whole, lambda x: F.struct(
+            F.least(x["at"], x["w"]["end"]).alias("start"), F.greatest(x["at"], x["w"]["end"]).alias("end"),
+            x["w"]["hash"].alias("hash"), x["w"]["least"].alias("least")))
 
-    return F.filter(_let(lines, window), lambda x: x["w"]["words"] >= min_words)
+    return _let(lines, lambda own: F.concat(windows(own, False), _let(F.reverse(own), lambda turned: windows(turned, True))))
 
 
 def repeated_lines(documents: DataFrame, min_words: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -58,7 +65,7 @@ def repeated_lines(documents: DataFrame, min_words: int = 50, id_col: str = "doc
 
     windows = stored(documents.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"),
                                       F.explode(_windows(F.col(text_col), min_words)).alias("x"))
-                     .select("id", "text_hash", "x.start", "x.w.end", "x.w.hash", "x.w.least"), "windows")
+                     .select("id", "text_hash", "x.start", "x.end", "x.hash", "x.least"), "windows")
     place = F.struct("id", "text_hash", "start")
     fingerprints = stored(windows.groupBy("least").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("least"), "fingerprints")
     candidates = stored(windows.join(fingerprints, "least", "left_semi"), "candidates")

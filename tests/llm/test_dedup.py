@@ -76,6 +76,31 @@ def test_repeated_lines_go_from_later_documents_only(spark):
     assert rows[6]["text"] == "" and rows[6]["n_removed"] == rows[6]["n_lines"] == 6
 
 
+def test_repeated_runs_of_unequal_lines_go_whole(spark):
+    rng = random.Random(3)
+    texts = ["\n".join(prose(60 + i, n) for i, n in enumerate((10, 22, 93, 2)))]
+    texts.append(texts[0])
+    pool = [prose(100 + i, rng.choice((1, 2, 10, 22, 30, 49, 93))) for i in range(60)] + [""]
+    for _ in range(30):
+        first = rng.randrange(50)
+        texts.append("\n".join(rng.choices(pool, k=3) + pool[first: first + rng.randint(1, 9)] + rng.choices(pool, k=3)))
+    seen, expected = set(), []
+    for text in texts:
+        own = [(i, line) for i, line in enumerate(text.split("\n")) if line]
+        gone = set()
+        for b in range(1, len(own) + 1):
+            for a in range(b):
+                run = tuple(line for _, line in own[a:b])
+                if sum(len(line.split()) for line in run) >= 50:
+                    if run in seen:
+                        gone |= {i for i, _ in own[a:b]}
+                    seen.add(run)
+        expected.append("\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone))
+    assert expected[1] == "" and len(set(expected) - set(texts)) > 5
+    rows = {r["doc_id"]: r["text"] for r in lines.dedup_lines(table(spark, texts)).collect()}
+    assert [rows[i] for i in range(len(texts))] == expected
+
+
 def shingle_set(text):
     words = (text or "").split()
     return {tuple(words[i: i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
