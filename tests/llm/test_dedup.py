@@ -58,6 +58,26 @@ def test_repeated_passages_go_from_later_documents_only(spark):
     assert prose(5, 80)[100:].encode() in bytes(rows[6]["kept"])
 
 
+def test_short_repeated_passages_go_whole_at_any_offset(spark):
+    def words(seed: int, n: int) -> str:
+        rng = random.Random(seed)
+        return " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 7))) for _ in range(n))
+
+    passages = [words(1000 + i, 51) for i in range(150)]
+    texts = [f"{words(2000 + i, 40 + i)}<{p}>{words(3000 + i, 40)}" for i, p in enumerate(passages)]
+    around = [(words(4000 + i, 30 + 2 * i), words(5000 + i, 60)) for i in range(150)]
+    texts += [f"{a}({p}){b}" for p, (a, b) in zip(passages, around)]
+    rows = {r["doc_id"]: bytes(r["kept"]).decode() for r in chunks.dedup_chunks(table(spark, texts)).collect()}
+    assert [rows[i] for i in range(150)] == texts[:150]
+
+    def has_whole_chunk(passage: str) -> bool:
+        return sum(end >= 32 for end in chunks.chunk_ends(passage.encode())[:-1]) > 1
+
+    found = [i for i in range(150) if has_whole_chunk(passages[i])]
+    assert len(found) >= 147
+    assert [rows[150 + i] for i in found] == [f"{around[i][0]}(){around[i][1]}" for i in found]
+
+
 def test_chunks_cover_the_text_and_resist_insertions():
     data = prose(11, 4000).encode() + b"z" * 5000
     ends = chunks.chunk_ends(data).tolist()
