@@ -1,15 +1,25 @@
 """Ready jobs ``job(spark, tables_dir)`` over the ``documents`` table, with
-the parameters used in production."""
+the parameters used in production. Vectors and web pages have their own tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.llm import chunks, decontaminate, language, lines, neardup, packing, quality, substrings, training_order
+from barsmith.llm import (
+    centroids, chunks, decontaminate, language, lines, neardup, packing, phrases, quality, substrings, training_order, urls)
 from barsmith.session import run_folder
 from barsmith.sources.tables import read_table
 
+# Which parts of the web are taken and which are not; all other pages are judged by their address.
+URL_RULES = {
+    "com/": urls.ALLOW,
+    "example.com/en/": urls.BLOCK,
+    "www.example.com/en/": urls.ALLOW,
+    "net/es/": urls.BLOCK,
+    "net/fr/": urls.BLOCK,
+}
+
 
 def without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the runs of lines that stand in an earlier one."""
@@ -55,3 +65,18 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place of every document in training sequences of 4,096 tokens."""
     return packing.pack(read_table(spark, tables_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``embeddings`` table in 40 clusters."""
+    return centroids.cluster_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which of the ``pages`` are accepted by their URL."""
+    return urls.filter_urls(read_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def fixed_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of every language."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
