@@ -23,6 +23,7 @@ from barsmith.session import run_folder
 
 SENTENCE_END, SPACE = "[.,;:!?\\x0A-\\x0D]", "[\\x20\\x09]+"
 NO_LANGUAGE = "und"
+ROWS_AT_ONCE = 250  # texts whose words are held in memory together while a shard is searched
 FILTER_BITS = 27  # the filter of reported phrases takes 16 MB however many there are
 
 c = F.col
@@ -66,13 +67,18 @@ class Words:
             yield n, start, mixed
 
 
-def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct hashes and their summed counts."""
-    hashes, counts = (np.concatenate(x) for x in zip(*parts))
-    order = np.argsort(hashes)
-    hashes, counts = hashes[order], counts[order]
-    first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])) if len(hashes) else np.zeros(0, np.int64)
-    return hashes[first], np.add.reduceat(counts, first) if len(first) else counts
+def _merged(parts: list[tuple[np.ndarray, np.ndarray]], slices: int = 32) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct hashes and their summed counts, a range of hashes after the
+    other so that little is copied at once. The hashes of each part are sorted."""
+    edges = np.arange(1, slices, dtype=np.uint64) << np.uint64(64 - (slices - 1).bit_length())
+    cuts = [np.concatenate([[0], np.searchsorted(hashes, edges), [len(hashes)]]) for hashes, _ in parts]
+    for i in range(slices):
+        hashes, counts = (np.concatenate([part[side][cut[i]: cut[i + 1]] for part, cut in zip(parts, cuts)]) for side in (0, 1))
+        order = np.argsort(hashes)
+        hashes, counts = hashes[order], counts[order]
+        first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)])
+        if len(first):
+            yield hashes[first], np.add.reduceat(counts, first)
 
 
 def _reported(texts: DataFrame, total_bytes: int, min_count: int, max_words: int, shard_bytes: int) -> DataFrame:
@@ -88,27 +94,27 @@ def _reported(texts: DataFrame, total_bytes: int, min_count: int, max_words: int
     schema = T.StructType([T.StructField("hash", T.LongType()), T.StructField("excess", T.LongType())])
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def report() -> pa.RecordBatch:
+        def report() -> Iterator[pa.RecordBatch]:
             slack = max(0, -(-min_count * size // total_bytes) - 1)
-            hashes, counts = _merged(parts)
-            often = counts > slack
-            return pa.RecordBatch.from_arrays(
-                [pa.array(np.append(hashes[often].view(np.int64), 0), mask=np.append(np.zeros(often.sum(), bool), True)),
-                 pa.array(np.append(counts[often] - slack, slack), pa.int64())], names=schema.names)
+            yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.array([slack], pa.int64())], names=schema.names)
+            for hashes, counts in _merged(parts):
+                often = counts > slack
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes[often].view(np.int64)), pa.array(counts[often] - slack, pa.int64())], names=schema.names)
 
         parts, size = [], 0
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                rows = batch.slice(start, 1000)
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                rows = batch.slice(start, ROWS_AT_ONCE)
                 found = [mixed for _, _, mixed in Words(rows.column(0), rows.column(1)).phrases(max_words)]
                 hashes, counts = np.unique(np.concatenate(found), return_counts=True)
                 parts.append((hashes, counts.astype(np.int32)))
                 size += pc.sum(pc.binary_length(rows.column(0))).as_py() or 0
                 if size >= shard_bytes:
-                    yield report()
+                    yield from report()
                     parts, size = [], 0
         if parts:
-            yield report()
+            yield from report()
 
     return map_batches(texts, mine, schema)
 
