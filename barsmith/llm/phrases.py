@@ -2,7 +2,8 @@
 
 Frequent phrases are found shard by shard. A phrase with ``min_count``
 occurrences in all must reach its proportional share of them in at least one
-shard, so each shard is searched completely at that lowered support. What some
+shard, so each shard is searched completely at that lowered support, first for
+words and pairs, then for longer phrases made of reported pairs. What some
 shard reports is then counted exactly over all texts.
 """
 
@@ -81,8 +82,25 @@ def _merged(parts: list[tuple[np.ndarray, np.ndarray]], slices: int = 32) -> Ite
             yield hashes[first], np.add.reduceat(counts, first)
 
 
-def _reported(texts: DataFrame, total_bytes: int, min_count: int, max_words: int, shard_bytes: int) -> DataFrame:
-    """What the shards report: ``hash, excess``.
+def _passes(reported: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes the filter knows; a few others pass as well."""
+    place = hashes >> np.uint64(64 - FILTER_BITS)
+    return reported[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1) == 1
+
+
+def _longer(words: Words, max_words: int, pairs: np.ndarray) -> Iterator[np.ndarray]:
+    """The hashes of phrases of three words and more all of whose pairs were reported."""
+    known = np.zeros(len(words.code), bool)
+    for n, start, mixed in words.phrases(max_words):
+        if n == 2:
+            known[start] = _passes(pairs, mixed)
+        elif n > 2:
+            yield mixed[np.all([known[start + i] for i in range(n - 1)], axis=0)]
+
+
+def _reported(texts: DataFrame, total_bytes: int, min_count: int, max_words: int, shard_bytes: int, pairs: np.ndarray | None) -> DataFrame:
+    """What the shards report: ``hash, excess``. Without ``pairs`` they are
+    searched for words and pairs, else for longer phrases.
 
     A shard is a run of texts of about ``shard_bytes``, so a task holds no more
     than that at once. It reports the phrases that reach its share of
@@ -92,6 +110,7 @@ def _reported(texts: DataFrame, total_bytes: int, min_count: int, max_words: int
     true count of a phrase, and equal to it where shards are small.
     """
     schema = T.StructType([T.StructField("hash", T.LongType()), T.StructField("excess", T.LongType())])
+    shared = None if pairs is None else texts.sparkSession.sparkContext.broadcast(pairs)
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def report() -> Iterator[pa.RecordBatch]:
@@ -106,8 +125,9 @@ def _reported(texts: DataFrame, total_bytes: int, min_count: int, max_words: int
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
                 rows = batch.slice(start, ROWS_AT_ONCE)
-                found = [mixed for _, _, mixed in Words(rows.column(0), rows.column(1)).phrases(max_words)]
-                hashes, counts = np.unique(np.concatenate(found), return_counts=True)
+                words = Words(rows.column(0), rows.column(1))
+                found = _longer(words, max_words, shared.value) if shared else (mixed for _, _, mixed in words.phrases(2))
+                hashes, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
                 parts.append((hashes, counts.astype(np.int32)))
                 size += pc.sum(pc.binary_length(rows.column(0))).as_py() or 0
                 if size >= shard_bytes:
@@ -144,9 +164,7 @@ def _counted(texts: DataFrame, reported: np.ndarray, max_words: int) -> DataFram
             yield pa.RecordBatch.from_arrays([words.languages, pa.nulls(len(sizes), pa.string()), pa.array(np.zeros(len(sizes)), pa.int32()),
                                               pa.array(sizes, pa.int64())], names=schema.names)
             for n, start, mixed in words.phrases(max_words):
-                place = mixed >> np.uint64(64 - FILTER_BITS)
-                passes = shared.value[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1) == 1
-                start = start[passes]
+                start = start[_passes(shared.value, mixed)]
                 if not len(start):
                     continue
                 same = words.language[start].astype(np.int64)
@@ -189,7 +207,7 @@ def _covered(frequent: DataFrame, max_words: int) -> DataFrame:
 
 
 def collocations(documents: DataFrame, min_count: int = 30, max_words: int = 4, top: int = 2_000, covered_percent: int = 80,
-                 shard_bytes: int = 32_000_000, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+                 shard_bytes: int = 64_000_000, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """The ``top`` phrases of every language: ``lang, rank, phrase, a, l, r, n, score``.
 
     Texts are lower-cased (A to Z) and cut at punctuation and line ends. A
@@ -213,12 +231,15 @@ def collocations(documents: DataFrame, min_count: int = 30, max_words: int = 4,
     total = texts.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 1
     # Tasks that read less than a shard would report more than they need to.
     shards = texts.coalesce(max(1, -(-total // shard_bytes)))
-    _reported(shards, total, min_count, max_words, shard_bytes).write.parquet(f"{folder}/reported")
-    reported = spark.read.parquet(f"{folder}/reported")
-    slack = reported.where("hash IS NULL").agg(F.sum("excess")).first()[0] or 0
-    likely = reported.where("hash IS NOT NULL").groupBy("hash").agg(F.sum("excess").alias("most")).where(c("most") >= min_count - slack)
 
-    counted = _counted(texts, _filter_of(likely), max_words)
+    def frequent_in(name: str, pairs: np.ndarray | None) -> np.ndarray:
+        _reported(shards, total, min_count, max_words, shard_bytes, pairs).write.parquet(f"{folder}/{name}")
+        reported = spark.read.parquet(f"{folder}/{name}")
+        slack = reported.where("hash IS NULL").agg(F.sum("excess")).first()[0] or 0
+        return _filter_of(reported.where("hash IS NOT NULL").groupBy("hash").agg(F.sum("excess").alias("most")).where(c("most") >= min_count - slack))
+
+    short = frequent_in("pairs", None)
+    counted = _counted(texts, short | frequent_in("longer", short), max_words)
     (counted.groupBy("lang", "phrase", "words").agg(F.sum("count").alias("a")).where((c("a") >= min_count) | (c("words") == 0))
      .write.parquet(f"{folder}/frequent"))
     frequent = spark.read.parquet(f"{folder}/frequent")
