@@ -24,12 +24,18 @@ from barsmith.session import run_folder
 
 SENTENCE_END, SPACE = "[.,;:!?\\x0A-\\x0D]", "[\\x20\\x09]+"
 NO_LANGUAGE = "und"
-ROWS_AT_ONCE = 250  # texts whose words are held in memory together while a shard is searched
+ROWS_AT_ONCE = 250  # texts whose words are held in memory together
 FILTER_BITS = 27  # the filter of reported phrases takes 16 MB however many there are
 
 c = F.col
 
 
+def _few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+
+
 class Words:
     """The words of a batch of texts in order: a number per word, the words
     that the numbers stand for, the piece of text each stands in, and the
@@ -122,17 +128,15 @@ def _reported(texts: DataFrame, total_bytes: int, min_count: int, max_words: int
                     [pa.array(hashes[often].view(np.int64)), pa.array(counts[often] - slack, pa.int64())], names=schema.names)
 
         parts, size = [], 0
-        for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-                rows = batch.slice(start, ROWS_AT_ONCE)
-                words = Words(rows.column(0), rows.column(1))
-                found = _longer(words, max_words, shared.value) if shared else (mixed for _, _, mixed in words.phrases(2))
-                hashes, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
-                parts.append((hashes, counts.astype(np.int32)))
-                size += pc.sum(pc.binary_length(rows.column(0))).as_py() or 0
-                if size >= shard_bytes:
-                    yield from report()
-                    parts, size = [], 0
+        for rows in _few_rows(batches):
+            words = Words(rows.column(0), rows.column(1))
+            found = _longer(words, max_words, shared.value) if shared else (mixed for _, _, mixed in words.phrases(2))
+            hashes, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
+            parts.append((hashes, counts.astype(np.int32)))
+            size += pc.sum(pc.binary_length(rows.column(0))).as_py() or 0
+            if size >= shard_bytes:
+                yield from report()
+                parts, size = [], 0
         if parts:
             yield from report()
 
@@ -151,14 +155,14 @@ def _filter_of(hashes: DataFrame) -> np.ndarray:
 
 def _counted(texts: DataFrame, reported: np.ndarray, max_words: int) -> DataFrame:
     """``lang, phrase, words, count`` of every phrase that passes the filter, a
-    row for each batch of texts that has it. Phrases are told apart by their
+    row for each few texts that have it. Phrases are told apart by their
     words, not by hashes. A row with 0 ``words`` counts all words of a language."""
     schema = T.StructType([T.StructField("lang", T.StringType()), T.StructField("phrase", T.StringType()),
                            T.StructField("words", T.IntegerType()), T.StructField("count", T.LongType())])
     shared = texts.sparkSession.sparkContext.broadcast(reported)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few_rows(batches):
             words = Words(batch.column(0), batch.column(1))
             sizes = np.bincount(words.language, minlength=len(words.languages))
             yield pa.RecordBatch.from_arrays([words.languages, pa.nulls(len(sizes), pa.string()), pa.array(np.zeros(len(sizes)), pa.int32()),
