@@ -1,62 +1,49 @@
-"""Values carried along a key's order (the previous value, the running
-maximum before a row) without gathering a key in one task.
-
-A window partitioned by the key alone sends all rows of a key to one task.
-Here the rows are range-partitioned by (key, order) instead, so a key with a
-large share of the rows is spread over many partitions in order. The lag is
-taken inside each (partition, key) slice; the first row of a slice then
-takes the last value of the same key in the nearest earlier slice, looked up
-in a small table of one row per slice (at most partitions + keys rows).
-The running maximum works the same way with the maximum of all earlier
-slices of the key.
+"""Values carried along a key's order (the previous value, the largest value
+before a row) without gathering a key in one task.
+
+A window over the key alone sends all rows of a key to one task. Here a key is
+cut into parts that follow from the rows themselves, such as the month of a
+timestamp, so the same row is always in the same part. What a part hands on
+(its last value, its maximum) is aggregated first, one row per key and part,
+carried over the parts, and put in front of the next part's rows. The window
+over one part then needs nothing from the others.
+
+``part`` must never decrease along ``order``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barsmith.functions.joins import broadcast_if_small
-
 c = F.col
 
 
-def _sliced(df: DataFrame, key: str, order: list[str]) -> DataFrame:
-    """``df`` range-partitioned by (key, order) with ``_slice``, the index of
-    its partition; slices of one key follow each other in order."""
-    return df.repartitionByRange(key, *order).withColumn("_slice", F.spark_partition_id())
-
-
-def _carry(local: DataFrame, prior: DataFrame, key: str) -> DataFrame:
-    """``local`` with ``_carried`` from ``prior`` (one row per slice and key)."""
-    prior = prior.select(c("_slice").alias("_s"), c(key).alias("_k"), "_carried")
-    return local.join(
-        broadcast_if_small(prior, 1_000_000),
-        (c("_slice") == c("_s")) & c(key).eqNullSafe(c("_k")),
-        "left",
-    )
+def _scan(df: DataFrame, keys: list[str], part: Column, order: list[str], value: str, name: str,
+          handed_on: Column, carried, within) -> DataFrame:
+    """``df`` with ``name``, computed by ``within`` over the rows of one part
+    behind one row that holds ``carried`` of what the earlier parts hand on."""
+    parts = df.withColumns({"_part": part, "_row": F.lit(True)})
+    ends = parts.groupBy(*keys, "_part").agg(handed_on.alias("_end"))
+    starts = ends.select(*keys, "_part", carried("_end", Window.partitionBy(*keys).orderBy("_part")).alias(value),
+                         F.lit(False).alias("_row"))
+    along = Window.partitionBy(*keys, "_part").orderBy("_row", *order)
+    rows = parts.unionByName(starts, allowMissingColumns=True)
+    return rows.withColumn(name, within(value, along)).where("_row").select(*df.columns, name)
 
 
-def lag_within(df: DataFrame, key: str, order: list[str], value: str, name: str) -> DataFrame:
-    """Adds ``name``: the ``value`` of the previous row of the same ``key``
-    in ``order`` (null for a key's first row). ``order`` must make rows of a
-    key unique so the result is deterministic."""
-    w = Window.partitionBy("_slice", key).orderBy(*order)
-    local = _sliced(df, key, order).withColumn(name, F.lag(value).over(w)).withColumn(
-        "_first", F.row_number().over(w) == 1)
-    ends = local.groupBy("_slice", key).agg(F.max(F.struct(*order, value)).getField(value).alias("_last"))
-    prior = ends.withColumn("_carried", F.lag("_last").over(Window.partitionBy(key).orderBy("_slice")))
-    carried = F.when(c("_first"), c("_carried")).otherwise(c(name))
-    return _carry(local, prior, key).withColumn(name, carried).select(*df.columns, name)
+def lag_within(df: DataFrame, keys: list[str], part: Column, order: list[str], value: str, name: str) -> DataFrame:
+    """Adds ``name``: the ``value`` of the previous row of the same ``keys``
+    in ``order`` (null for the first row). ``order`` must make rows of a key
+    unique so the result is deterministic; ``value`` is neither a key nor in ``order``."""
+    def previous(column: str, along) -> Column:
+        return F.lag(column).over(along)
+    return _scan(df, keys, part, order, value, name, F.max(F.struct(*order, value)).getField(value), previous, previous)
 
 
-def running_max_before(df: DataFrame, key: str, order: list[str], value: str, name: str) -> DataFrame:
+def running_max_before(df: DataFrame, keys: list[str], part: Column, order: list[str], value: str, name: str) -> DataFrame:
     """Adds ``name``: the largest ``value`` among earlier rows of the same
-    ``key`` in ``order`` (null when there is none). ``order`` must make rows
-    of a key unique."""
-    before = Window.partitionBy("_slice", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = _sliced(df, key, order).withColumn(name, F.max(value).over(before))
-    ends = local.groupBy("_slice", key).agg(F.max(value).alias("_top"))
-    earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    prior = ends.withColumn("_carried", F.max("_top").over(earlier))
-    return _carry(local, prior, key).withColumn(name, F.greatest(c(name), c("_carried"))).select(*df.columns, name)
+    ``keys`` in ``order`` (null when there is none)."""
+    def largest(column: str, along) -> Column:
+        return F.max(column).over(along.rowsBetween(Window.unboundedPreceding, -1))
+    return _scan(df, keys, part, order, value, name, F.max(value), largest, largest)

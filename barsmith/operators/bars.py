@@ -5,8 +5,8 @@ Every statistic is one grouped plan over all symbols. Time filters are
 applied before de-duplication: all copies of a natural key share its
 timestamp, so filtering first is exact and lets the predicate reach the
 Parquet scan. Windows partition by symbol only over a look-back window,
-which bounds a symbol's rows by the calendar; returns over all history use
-a range-partitioned lag instead, and the latest bar per symbol is a
+which bounds a symbol's rows by the calendar; returns over all history take
+the previous close from a lag over months instead, and the latest bar per symbol is a
 row-number filter that Spark thins map-side.
 """
 
@@ -130,8 +130,8 @@ def with_returns(bars: DataFrame, bounded: bool = False) -> DataFrame:
     symbol, bars ordered by timestamp then data_type; null for the first bar
     and where the previous close is 0.
 
-    Over a symbol's whole history the previous close comes from a
-    range-partitioned lag, so a symbol with a long history is spread over
+    Over a symbol's whole history the previous close comes from a lag that
+    sorts a month at a time, so a symbol with a long history is spread over
     many tasks rather than sorted whole in one. ``bounded=True`` is for
     inputs already cut to a look-back window, where a symbol has at most a
     few rows per day: a plain window per symbol is then cheaper.
@@ -140,7 +140,7 @@ def with_returns(bars: DataFrame, bounded: bool = False) -> DataFrame:
     if bounded:
         lagged = bars.withColumn("_prev", F.lag("close").over(Window.partitionBy("symbol").orderBy(*order)))
     else:
-        lagged = lag_within(bars, "symbol", order, "close", "_prev")
+        lagged = lag_within(bars, ["symbol"], F.trunc("timestamp", "month"), order, "close", "_prev")
     prev = c("_prev").cast("double")
     ret = F.when(prev == 0, F.lit(None)).otherwise(c("close").cast("double") / prev - 1)
     return lagged.withColumn("daily_return", ret).drop("_prev")
