@@ -1,5 +1,5 @@
 """Values carried along a key's order (the previous value, the largest value
-before a row) without gathering a key in one task.
+before a row, a running sum) without gathering a key in one task.
 
 A window over the key alone sends all rows of a key to one task. Here a key is
 cut into parts that follow from the rows themselves, such as the month of a
@@ -47,3 +47,14 @@ def running_max_before(df: DataFrame, keys: list[str], part: Column, order: list
     def largest(column: str, along) -> Column:
         return F.max(column).over(along.rowsBetween(Window.unboundedPreceding, -1))
     return _scan(df, keys, part, order, value, name, F.max(value), largest, largest)
+
+
+def running_total(df: DataFrame, keys: list[str], part: Column, order: list[str], value: str, name: str) -> DataFrame:
+    """Adds ``name``: the sum of ``value`` over a row and all earlier rows of
+    the same ``keys`` in ``order``, which must make rows of a key unique."""
+    def before(column: str, along) -> Column:
+        return F.sum(column).over(along.rowsBetween(Window.unboundedPreceding, -1))
+
+    def through(column: str, along) -> Column:
+        return F.sum(column).over(along.rowsBetween(Window.unboundedPreceding, 0))
+    return _scan(df, keys, part, order, value, name, F.sum(value), before, through)

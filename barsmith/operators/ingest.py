@@ -17,6 +17,9 @@ from barsmith.sources import vendor as V
 
 c = F.col
 
+# Epoch milliseconds of the years 1 to 9999; others, such as nanoseconds, are no time of a bar.
+MIN_MILLIS, MAX_MILLIS = -62_135_596_800_000, 253_402_300_799_999
+
 VENDOR_BAR_COLUMNS = [
     "symbol", "timestamp", "data_type", "open", "high", "low", "close", "volume", "vwap",
     "number_of_trades", "source", "response_id",
@@ -44,7 +47,8 @@ def vendor_bar_elements(vendor: DataFrame, symbols: DataFrame) -> DataFrame:
     bar it describes, ``in_range`` and the first failing ``reason``.
 
     Prices are exact decimal roundings (half up) of the JSON number or
-    numeric text; ``"NaN"`` and other text count as missing.
+    numeric text; ``"NaN"`` and other text count as missing, and so do numbers
+    beyond what the column can hold.
     """
     resp = aggregate_responses(vendor).where(c("response_reason").isNull())
     el = resp.select(
@@ -61,16 +65,17 @@ def vendor_bar_elements(vendor: DataFrame, symbols: DataFrame) -> DataFrame:
     volume = V.finite_number(text("volume"), "double")
     bars = el.select(
         "response_id", "requested_at", "range_from", "range_to", "data_type", "symbol", "position",
-        F.timestamp_millis(ms.cast("bigint")).alias("timestamp"),
+        F.timestamp_millis(F.when(ms.between(MIN_MILLIS, MAX_MILLIS), ms).try_cast("bigint")).alias("timestamp"),
         *[p.alias(k) for k, p in prices.items()],
         volume.alias("_volume"),
+        volume.try_cast("bigint").alias("volume"),
         text("transactions").try_cast("int").alias("number_of_trades"),
         F.to_json(c("el")).alias("element"),
     )
     listed = symbols.select(c("symbol").alias("_listed")).where(c("_listed").isNotNull()).distinct()
     bars = bars.join(listed, bars.symbol == listed._listed, "left")
     missing = c("timestamp").isNull()
-    for k in ("open", "high", "low", "close", "_volume"):
+    for k in ("open", "high", "low", "close", "volume"):
         missing = missing | c(k).isNull()
     reason = (
         F.when(missing, F.lit("missing or non-numeric field"))
@@ -85,7 +90,6 @@ def vendor_bar_elements(vendor: DataFrame, symbols: DataFrame) -> DataFrame:
     in_range = F.coalesce(day >= lo, F.lit(True)) & F.coalesce(day <= hi, F.lit(True))
     return bars.select(
         *[x for x in bars.columns if x not in ("_listed", "_volume")],
-        c("_volume").cast("bigint").alias("volume"),
         F.lit("POLYGON").alias("source"),
         (c("timestamp").isNull() | in_range).alias("in_range"),
         reason.alias("reason"),

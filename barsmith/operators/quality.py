@@ -99,8 +99,9 @@ def admit_bars(bars: DataFrame, symbols: DataFrame, as_of=DEFAULT_AS_OF) -> Data
     return joined.select("id", reason.isNull().alias("admitted"), reason.alias("reason"))
 
 
-def check_trade_constraints(trades: DataFrame) -> DataFrame:
-    checks = [
+def trade_violations() -> Column:
+    """Names of the trade-table constraints that a trades row breaks."""
+    return violation_list([
         ("chk_quantity", _fails(c("quantity") > 0)),
         ("chk_price", _fails(c("price") > 0)),
         ("chk_filled", _fails(c("filled_quantity") <= c("quantity"))),
@@ -108,8 +109,11 @@ def check_trade_constraints(trades: DataFrame) -> DataFrame:
         ("side", _fails(c("side").isin(*SIDES))),
         ("asset_type", _fails(c("asset_type").isin(*ASSET_TYPES))),
         ("status", _fails(c("status").isin(*TRADE_STATUSES))),
-    ]
-    v = violation_list(checks)
+    ])
+
+
+def check_trade_constraints(trades: DataFrame) -> DataFrame:
+    v = trade_violations()
     return trades.select("id", (F.size(v) == 0).alias("valid"), v.alias("violations"))
 
 
@@ -286,3 +290,31 @@ def curate_bars(bars: DataFrame, symbols: DataFrame, as_of=DEFAULT_AS_OF) -> Dat
         (F.size(reasons) == 0).alias("accepted"),
         reasons.alias("reasons"),
     )
+
+
+def curate_trading_tables(users: DataFrame, strategies: DataFrame, trades: DataFrame) -> dict[str, DataFrame]:
+    """The three tables judged as one consistent set: every row with
+    ``owner_id`` and ``reasons``, empty where it is accepted.
+
+    Accounts whose usernames differ only in case or outer spaces are one: the
+    oldest stays, and what the others own passes to it. ``owner_id`` is the
+    staying account, null where the stored one is unknown. A trade needs an
+    accepted strategy, but not the strategy's own user.
+    """
+    named = users.withColumn("_name", F.lower(F.trim("username")))
+    accounts = with_kept_id(named, ["_name"], ["created_at", "id"]).drop("_name").withColumnRenamed("kept_id", "owner_id")
+    owners = accounts.select(c("id").alias("user_id"), "owner_id")
+
+    def judged(df: DataFrame, checks: list[tuple[str, Column]], *columns: str) -> DataFrame:
+        return df.select(*columns, "owner_id", violation_list(checks).alias("reasons"))
+
+    unknown = ("unknown_user", c("owner_id").isNull())
+    owned = strategies.join(owners, "user_id", "left")
+    accepted = owned.where(c("owner_id").isNotNull()).select(c("id").alias("strategy_id"), F.lit(True).alias("_accepted"))
+    placed = trades.join(owners, "user_id", "left").join(accepted, "strategy_id", "left")
+    return {
+        "users": judged(accounts, [("duplicate", c("owner_id") != c("id"))], *users.columns),
+        "strategies": judged(owned, [unknown], *strategies.columns),
+        "trades": judged(placed, [unknown, ("unknown_strategy", c("_accepted").isNull()), ("constraint", F.size(trade_violations()) > 0)],
+                         *trades.columns),
+    }

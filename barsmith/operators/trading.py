@@ -1,4 +1,4 @@
-"""Joins of trades with strategies, users and bars, and per-user activity.
+"""Joins of trades with strategies, users, bars and ticks, positions, and per-user activity.
 
 All joins are equi-joins. Dimension sides (strategies, users, distinct
 symbols) are left to the planner: adaptive execution turns a join into a
@@ -10,13 +10,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions.columns import ts_lit
+from barsmith.functions.lag import running_max_before
 from barsmith.operators.bars import stored_bars
-from barsmith.schemas import BAR_KEY, DEFAULT_AS_OF
-from barsmith.session import parse_time
+from barsmith.operators.ticks import valid_ticks
+from barsmith.schemas import BAR_KEY, DEFAULT_AS_OF, MONEY
+from barsmith.session import parse_date, parse_time
 
 c = F.col
 DEFAULT_TRADES_AS_OF = dt.datetime(2024, 12, 31, tzinfo=dt.timezone.utc)
@@ -147,3 +149,76 @@ def strategy_trade_counters(strategies: DataFrame, new_trades: DataFrame, as_of=
         F.when(has_new, stamp).otherwise(F.get_json_object(c("performance_metrics"), "$.last_trade_time")).alias("last_trade_time"),
         pm.alias("performance_metrics"),
     )
+
+
+def fills(trades: DataFrame) -> DataFrame:
+    """Trades of which something was executed, whatever their status, with
+    trimmed, upper-case ``side`` and ``symbol``."""
+    executed = trades.where((c("filled_quantity") > 0) & c("filled_price").isNotNull() & c("executed_at").isNotNull())
+    return executed.withColumns({name: F.upper(F.trim(name)) for name in ("side", "symbol")})
+
+
+def execution_slippage(trades: DataFrame, ticks: DataFrame) -> DataFrame:
+    """What every fill cost against the last market price before it.
+
+    The market price is that of the symbol's latest valid tick at or before the
+    execution, however old. Ticks and fills are ordered together, one symbol
+    and day at a time, and the last tick is carried over days without one.
+    """
+    executed = fills(trades).select(
+        "symbol", c("executed_at").alias("at"), F.lit(1).alias("kind"), c("id").alias("trade_id"), "side",
+        c("filled_price").cast("double").alias("paid"))
+    market = valid_ticks(ticks).select(
+        "symbol", c("ts").alias("at"), F.lit(0).alias("kind"), F.struct("ts", "tick_id", "price").alias("tick"))
+    both = executed.unionByName(market, allowMissingColumns=True)
+    # Ticks stamped at the very time of a fill sort before it.
+    found = running_max_before(both, ["symbol"], F.to_date("at"), ["at", "kind"], "tick", "last").where("kind = 1")
+    cost = F.when(c("side") == "BUY", c("paid") - c("last.price")).when(c("side") == "SELL", c("last.price") - c("paid"))
+    return found.select("trade_id", c("last.ts").alias("market_ts"), c("last.price").alias("market_price"), cost.alias("slippage"))
+
+
+def _through(df: DataFrame, keys: list[str], end: Column) -> DataFrame:
+    """Each row of a daily state repeated for every ``day`` until the next row of its ``keys``, or until ``end``."""
+    following = F.lead("day").over(Window.partitionBy(*keys).orderBy("day"))
+    return df.withColumn("_last", F.coalesce(F.date_sub(following, 1), end)).withColumn(
+        "day", F.explode(F.sequence("day", "_last"))).drop("_last")
+
+
+def _so_far(df: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Daily changes added up. A key has at most one row a day."""
+    along = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return df.withColumn(name, F.sum(name).over(along))
+
+
+def strategy_equity_curve(trades: DataFrame, bars: DataFrame, end_date="2024-12-31") -> DataFrame:
+    """Cash, market value of open positions and equity of each strategy for
+    every day from its first fill to ``end_date``.
+
+    Fills are summed per day before anything is ordered, so a busy strategy or
+    symbol has at most one row a day. Positions meet prices by symbol and
+    day. A position without any price so far adds nothing and is counted.
+    """
+    end = F.lit(parse_date(end_date))
+    sign = F.when(c("side") == "BUY", 1).otherwise(-1)
+    moves = fills(trades).where(c("side").isin("BUY", "SELL") & (F.to_date("executed_at") <= end)).select(
+        "strategy_id", "symbol", F.to_date("executed_at").alias("day"), (sign * c("filled_quantity")).cast("decimal(11,4)").alias("held"),
+        (-sign * (c("filled_quantity") * c("filled_price")) - F.coalesce("commission", F.lit(0).cast(MONEY))).cast("decimal(28,8)").alias("cash"))
+
+    cash = moves.groupBy("strategy_id", "day").agg(F.sum("cash").alias("cash"))
+    cash = _through(_so_far(cash, ["strategy_id"], "cash"), ["strategy_id"], end)
+
+    position = ["strategy_id", "symbol"]
+    held = moves.groupBy(*position, "day").agg(F.sum("held").alias("held"))
+    held = _through(_so_far(held, position, "held"), position, end).where("held <> 0")
+    newest_first = F.struct((-F.unix_micros("timestamp")).alias("age"), "data_type", "created_at", "id", "close")
+    prices = bars.select(F.upper(F.trim("symbol")).alias("symbol"), F.to_date("timestamp").alias("day"), newest_first.alias("bar")).where(
+        c("day") <= end).groupBy("symbol", "day").agg(F.min("bar").getField("close").alias("close"))
+    value = held.join(_through(prices, ["symbol"], end), ["symbol", "day"], "left").groupBy("strategy_id", "day").agg(
+        F.sum((c("held").cast("decimal(20,4)") * c("close")).cast("decimal(32,8)")).alias("value"), F.count_if(c("close").isNull()).alias("unpriced"))
+
+    amount = "decimal(38,8)"
+    worth = F.coalesce(c("value").cast(amount), F.lit(0).cast(amount))
+    return cash.join(value, ["strategy_id", "day"], "left").select(
+        "strategy_id", "day", c("cash").cast(amount).alias("cash"), worth.alias("market_value"),
+        (c("cash").cast("decimal(37,8)") + worth.cast("decimal(37,8)")).cast(amount).alias("equity"),
+        F.coalesce("unpriced", F.lit(0)).cast("bigint").alias("unpriced_symbols"))

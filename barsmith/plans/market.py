@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barsmith.operators import bars as B
+from barsmith.operators.indicators import analysis_rows
+from barsmith.operators.indicators import technical_indicators as technical
+from barsmith.session import run_folder
 from barsmith.sources.tables import read_table
 
 
@@ -65,6 +68,15 @@ QUALIFY row_number() OVER (PARTITION BY symbol, "timestamp", data_type ORDER BY
 _WINDOW_30D = """"timestamp" >= TIMESTAMPTZ '2024-12-02 00:00:00+00'
   AND "timestamp" <= TIMESTAMPTZ '2025-01-01 00:00:00+00'"""
 
+def technical_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Indicators of every stored daily bar, also written as the technical analysis table."""
+    out = run_folder(spark, "technical_indicators")
+    technical(read_table(spark, tables_dir, "market_data")).write.parquet(f"{out}/indicators")
+    found = spark.read.parquet(f"{out}/indicators")
+    analysis_rows(found).write.parquet(f"{out}/technical_analysis")
+    return found
+
+
 MARKET_STATS_SQL = f"""
 WITH stored AS ({STORED_BARS_SQL})
 SELECT symbol,

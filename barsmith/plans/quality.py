@@ -3,6 +3,8 @@ their results."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,6 +91,22 @@ def curate_market_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.select(*[c for c in BAR_COLUMNS if c != "updated_at"], "accepted", "reasons")
 
 
+def curate_trading_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store accounts, strategies and trades as one consistent set and report
+    what became of each row. Every table is written once, with accepted rows,
+    which carry their new ``user_id``, and quarantined ones in folders of their own."""
+    out, reports = run_folder(spark, "curate_trading_tables"), []
+    judged = Q.curate_trading_tables(*read_tables(spark, tables_dir, "users", "strategies", "trades"))
+    for name, rows in judged.items():
+        accepted = F.size("reasons") == 0
+        if "user_id" in rows.columns:
+            rows = rows.withColumn("user_id", F.when(accepted, F.col("owner_id")).otherwise(F.col("user_id")))
+        rows.withColumn("accepted", accepted).write.partitionBy("accepted").parquet(f"{out}/{name}")
+        reports.append(spark.read.parquet(f"{out}/{name}").select(
+            F.lit(name).alias("table_name"), "id", F.col("owner_id").alias("user_id"), "accepted", "reasons"))
+    return reduce(DataFrame.unionByName, reports)
+
+
 CHECK_BAR_CONSTRAINTS_SQL = """
 SELECT id, len(v) = 0 AS valid, v AS violations FROM (
   SELECT id, list_filter([
@@ -257,3 +275,24 @@ SELECT id, symbol, "timestamp", data_type, open, high, low, close, volume, vwap,
        len(reasons) = 0 AS accepted, reasons
 FROM r
 """
+
+CURATE_TRADING_TABLES_SQL = f"""
+WITH u AS (
+  SELECT id, first(id) OVER (PARTITION BY lower(trim(username)), CASE WHEN username IS NULL THEN id END ORDER BY created_at, id) AS owner
+  FROM users
+),
+s AS (SELECT s.id, u.owner FROM strategies s LEFT JOIN u ON u.id = s.user_id),
+broken AS (SELECT id FROM ({CHECK_TRADE_CONSTRAINTS_SQL}) WHERE NOT valid),
+judged AS (
+  SELECT 'users' AS table_name, id, owner AS user_id, CASE WHEN owner <> id THEN ['duplicate'] ELSE [] END AS reasons FROM u
+  UNION ALL
+  SELECT 'strategies', id, owner, CASE WHEN owner IS NULL THEN ['unknown_user'] ELSE [] END FROM s
+  UNION ALL
+  SELECT 'trades', t.id, u.owner,
+         list_filter([CASE WHEN u.owner IS NULL THEN 'unknown_user' END,
+                      CASE WHEN s.owner IS NULL THEN 'unknown_strategy' END,
+                      CASE WHEN t.id IN (SELECT id FROM broken) THEN 'constraint' END], x -> x IS NOT NULL)
+  FROM trades t LEFT JOIN u ON u.id = t.user_id LEFT JOIN s ON s.id = t.strategy_id
+)
+SELECT table_name, id, user_id, len(reasons) = 0 AS accepted, reasons FROM judged
+"""

@@ -51,6 +51,9 @@ def test_vendor_bar_rules_on_built_rows(spark):
         {"timestamp": 1704326400000, "open": 10, "high": 8, "low": 9, "close": 10, "volume": 1},
         {"timestamp": 1704412800000, "open": 10, "high": 11, "low": 9, "close": 10, "volume": -1},
         {"timestamp": 1709251200000, "open": 10, "high": 11, "low": 9, "close": 10, "volume": 1},
+        {"timestamp": 1704153600000000000, "open": 10, "high": 11, "low": 9, "close": 10, "volume": 1},
+        {"timestamp": 1704153600000, "open": 10, "high": 11, "low": 9, "close": 10, "volume": 1e20},
+        {"timestamp": 1704153600000, "open": 1e12, "high": 1e12, "low": 9, "close": 10, "volume": 1},
     ]
     rows = [
         (1, "aggs", " abc ", " Stocks ", None, "2024-01-05", "2024-01-01", "2024-01-10 00:00:00", 200, json.dumps(elements)),
@@ -69,6 +72,7 @@ def test_vendor_bar_rules_on_built_rows(spark):
         (1, 1): "missing or non-numeric field",
         (1, 2): "high below low",
         (1, 3): "negative volume",
+        **{(1, n): "missing or non-numeric field" for n in (5, 6, 7)},
         (2, None): "unknown asset class",
         (3, None): "body is not a JSON array",
     }
