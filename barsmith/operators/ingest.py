@@ -9,9 +9,12 @@ picks the earliest call, so no call's elements are gathered in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barsmith.functions.columns import violation_list
 from barsmith.functions.keys import first_per_key
 from barsmith.sources import vendor as V
 
@@ -117,6 +120,45 @@ def vendor_bar_quarantine(vendor: DataFrame, symbols: DataFrame) -> DataFrame:
     return refused.unionByName(bad)
 
 
+def series_report(vendor: DataFrame, required: tuple[str, ...] = ("open", "high", "low", "close", "volume")) -> DataFrame:
+    """For every successful aggregate call: how many elements its series has,
+    and which required columns none or only some of them carry. A column with a
+    null value counts as present. ``valid`` series have elements and all columns."""
+    series = F.coalesce(V.elements(c("payload")), F.array().cast("array<variant>"))
+    counted = V.responses(vendor, "aggs").select(
+        c("id").alias("response_id"), "symbol", F.size(series).cast("bigint").alias("element_count"),
+        *[F.size(F.filter(series, V.carries(name))).alias(f"_{name}") for name in required])
+    missing = violation_list([(name, (c("element_count") > 0) & (c(f"_{name}") == 0)) for name in required])
+    partial = violation_list([(name, (c(f"_{name}") > 0) & (c(f"_{name}") < c("element_count"))) for name in required])
+    return counted.select("response_id", "symbol", "element_count", missing.alias("missing_columns"), partial.alias("partial_columns"),
+                          ((c("element_count") > 0) & (F.size(missing) == 0)).alias("valid"))
+
+
+def fill_gaps(gaps: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Every gap (symbol, missing_date) with the candidate bar that fills it:
+    of that symbol and day the earliest, then the alphabetically first
+    data_type. ``filled`` tells whether there is one; else its columns are null."""
+    others = [x for x in candidates.columns if x not in ("symbol", "timestamp", "data_type")]
+    daily = candidates.groupBy("symbol", F.to_date("timestamp").alias("missing_date")).agg(
+        F.min(F.struct("timestamp", "data_type", *others)).alias("bar"))
+    return gaps.join(daily, ["symbol", "missing_date"], "left").select(
+        "symbol", "missing_date", c("bar").isNotNull().alias("filled"), "bar.*")
+
+
+def request_ranges(gaps: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Missing days as date ranges to request: ``symbol, range_from,
+    range_to``, one for each unbroken run of expected days. A weekend does not
+    break a run where only weekdays are expected."""
+    monday = F.lit(dt.date(1970, 1, 5))
+    since = F.date_diff("missing_date", monday)
+    workday = F.floor(since / 7) * 5 + F.pmod(since, F.lit(7))
+    types = symbols.where(c("type") == "CRYPTO").select("symbol", F.lit(True).alias("_daily")).distinct()
+    days = gaps.join(types, "symbol", "left").withColumn("_day", F.when(c("_daily"), since).otherwise(workday))
+    run = c("_day") - F.row_number().over(Window.partitionBy("symbol").orderBy("_day"))
+    return days.withColumn("_run", run).groupBy("symbol", "_run").agg(
+        F.min("missing_date").alias("range_from"), F.max("missing_date").alias("range_to")).drop("_run")
+
+
 def fundamentals(vendor: DataFrame) -> DataFrame:
     """One row per successful ticker-detail call whose body is a JSON object."""
     resp = V.responses(vendor, "details").where(V.is_object(c("payload")))

@@ -1,9 +1,8 @@
 """Data lifecycle: retention, archiving, audited deletes, validated appends,
 storage statistics and snapshots.
 
-Row removal is a filter that writes the kept rows as a new table version;
-counts of what moved come from ``Observation`` metrics or one aggregate, so
-no step collects rows to the driver. Snapshot checksums are order-free
+Row removal is a filter that writes the kept rows as a new table version.
+Row counts before and after need no column of a Parquet table. Snapshot checksums are order-free
 sums of per-row hashes, computed in one scan per table.
 """
 
@@ -12,12 +11,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.functions.columns import ts_lit, violation_list
 from barsmith.operators.tables import next_ids
-from barsmith.schemas import DEFAULT_AS_OF, MONITORING_RETENTION, TABLE_GROUPS
+from barsmith.schemas import DEFAULT_AS_OF, TABLE_GROUPS
 from barsmith.session import parse_date, parse_time
 
 c = F.col
@@ -27,45 +26,16 @@ def cutoff(days: int, as_of=DEFAULT_AS_OF) -> dt.datetime:
     return parse_time(as_of) - dt.timedelta(days=days)
 
 
-def apply_retention(bars: DataFrame, days_to_keep: int = 90, as_of=DEFAULT_AS_OF,
-                    observation: Observation | None = None, time_col: str = "timestamp") -> DataFrame:
-    """Rows not older than ``as_of - days_to_keep``. ``observation`` (if
-    given) receives ``rows_removed``. The time filter reaches the scan."""
-    old = F.coalesce(c(time_col) < ts_lit(cutoff(days_to_keep, as_of)), F.lit(False))
-    out = bars
-    if observation is not None:
-        out = out.observe(observation, F.count_if(old).alias("rows_removed"))
-    return out.where(~old)
-
-
-def retention_report(tables: Mapping[str, DataFrame], policy=MONITORING_RETENTION, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """One row per table: rows removed and kept under its retention period.
-    Each table costs one scan of its time column."""
-    parts = []
-    for name, df in tables.items():
-        time_col, days = policy[name]
-        keep = F.coalesce(c(time_col) >= ts_lit(cutoff(days, as_of)), F.lit(False))
-        parts.append(df.agg(
-            F.lit(name).alias("table_name"),
-            F.count_if(~keep).alias("removed_count"),
-            F.count_if(keep).alias("kept_count"),
-        ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def retained(df: DataFrame, name: str, policy=MONITORING_RETENTION, as_of=DEFAULT_AS_OF) -> DataFrame:
-    time_col, days = policy[name]
-    return df.where(F.coalesce(c(time_col) >= ts_lit(cutoff(days, as_of)), F.lit(False)))
+def apply_retention(df: DataFrame, days_to_keep: int = 90, as_of=DEFAULT_AS_OF, time_col: str = "timestamp") -> DataFrame:
+    """Rows not older than ``as_of - days_to_keep``, and those without a time. The filter reaches the scan."""
+    return df.where((c(time_col) >= ts_lit(cutoff(days_to_keep, as_of))) | c(time_col).isNull())
 
 
 def archive_split(bars: DataFrame, archive_date="2024-07-01") -> tuple[DataFrame, DataFrame]:
     """(to archive, to keep live): bars whose UTC date is before
     ``archive_date``, and the rest."""
-    before = F.coalesce(F.to_date("timestamp") < F.lit(parse_date(archive_date)), F.lit(False))
-    return bars.where(before), bars.where(~before)
+    start = ts_lit(parse_date(archive_date))
+    return bars.where(c("timestamp") < start), bars.where((c("timestamp") >= start) | c("timestamp").isNull())
 
 
 def audit_rows(removed: DataFrame, table_name: str, fields: list[str], as_of=DEFAULT_AS_OF,

@@ -20,6 +20,7 @@ from barsmith.functions.joins import broadcast_if_small, with_scalars
 from barsmith.operators.tables import newest_first
 from barsmith.schemas import DEFAULT_AS_OF
 from barsmith.session import parse_time
+from barsmith.sources.vendor import is_object
 
 c = F.col
 
@@ -226,13 +227,19 @@ def record_telemetry(calls: DataFrame) -> DataFrame:
     )
 
 
-def metric_rows(samples: DataFrame) -> DataFrame:
-    """System-metric rows from (metric_name, metric_value, metadata) samples,
-    metadata given as a struct or map and stored as JSON text."""
-    meta = samples.schema["metadata"].dataType.simpleString()
-    metadata = c("metadata") if meta == "string" else F.to_json(c("metadata"))
-    return samples.select("metric_name", c("metric_value").cast("double").alias("metric_value"),
-                          "timestamp", metadata.alias("metadata"))
+def record_metrics(calls: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Metric-table rows for reported samples (id, metric_name, metric_value,
+    metadata), stamped with the time of recording. Metadata stays as given if it is a JSON object, else it is null."""
+    described = is_object(F.try_parse_json("metadata"))
+    return calls.select("id", "metric_name", c("metric_value").cast("double").alias("metric_value"),
+                        F.when(described, c("metadata")).alias("metadata"), ts_lit(as_of).alias("timestamp"))
+
+
+def success_rate(deliveries: DataFrame) -> DataFrame:
+    """The percentage of notification deliveries that were sent, exact and
+    rounded half up to 2 places; null without deliveries."""
+    counts = deliveries.agg(F.count_if(c("status") == "SENT").alias("sent"), F.count(F.lit(1)).alias("n"))
+    return counts.select(F.when(c("n") > 0, F.expr("try_divide((20000 * sent + n) div nullif(2 * n, 0), 100BD)")).cast("decimal(5,2)").alias("success_rate"))
 
 
 def performance_summary(log: DataFrame, storage_bytes: Column | None = None, as_of=DEFAULT_AS_OF,

@@ -45,20 +45,20 @@ def prepare_features(spark: SparkSession, tables_dir: str, symbol: str | None =
                      out_dir: str | None = None) -> DataFrame:
     """A symbol's bars from the vendor responses as features: numeric
     columns coerced (time in epoch seconds), data_type and source one-hot
-    encoded. The narrow frame is appended to ``out_dir/features``; the wide
-    frame is returned."""
+    encoded. The narrow features (time, close and outcome) are appended to
+    ``out_dir/features``; the wide frame is returned."""
     bars = I.vendor_bars(read_table(spark, tables_dir, "vendor_responses"), read_table(spark, tables_dir, "symbols"))
     symbol = symbol if symbol is not None else busiest_symbol(bars)
     mine = bars.where(c("symbol") == symbol)
     numeric = ["open", "high", "low", "close", "volume", "vwap", "number_of_trades"]
-    narrow = mine.select(
+    wide = mine.select(
         "symbol", X.epoch_seconds(c("timestamp")).alias("timestamp"),
         *[X.numeric_value(c(x)).alias(x) for x in numeric], "data_type", "source",
     )
     target = out_dir or run_folder(spark, "prepare_features")
-    append_table(narrow, f"{target}/features")
-    stored = spark.read.parquet(f"{target}/features").where(c("symbol") == symbol)
-    return X.one_hot_encode(stored, ["data_type", "source"])
+    wanted = spark.createDataFrame([(symbol,)], "symbol string")
+    append_table(X.feature_rows(wanted, wide.withColumnRenamed("close", "value")), f"{target}/features")
+    return X.one_hot_encode(wide, ["data_type", "source"])
 
 
 def score_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:

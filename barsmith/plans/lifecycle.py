@@ -3,7 +3,7 @@ folder and returns what it stored, read back."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.operators import lifecycle as L
@@ -16,23 +16,29 @@ def apply_retention(spark: SparkSession, tables_dir: str, days_to_keep: int = 90
     """Drop bars older than 90 days; the returned frame carries
     ``rows_removed``."""
     bars = read_table(spark, tables_dir, "market_data")
-    obs = Observation("apply_retention")
-    kept = L.apply_retention(bars, days_to_keep, as_of, obs)
     out = run_folder(spark, "apply_retention") + "/market_data"
-    kept.write.parquet(out)
+    L.apply_retention(bars, days_to_keep, as_of).write.parquet(out)
     result = spark.read.parquet(out).select("id", "timestamp")
-    result.rows_removed = obs.get["rows_removed"]
+    result.rows_removed = bars.count() - result.count()
     return result
 
 
+def trim_tables(spark: SparkSession, tables: dict[str, tuple[DataFrame, str, int]], out_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Write each table without the rows older than its retention period and
+    report removed and kept counts. ``tables`` gives each name its stored
+    table, time column and days to keep."""
+    report = []
+    for name, (df, time_col, days) in tables.items():
+        L.apply_retention(df, days, as_of, time_col).write.parquet(f"{out_dir}/{name}")
+        kept = spark.read.parquet(f"{out_dir}/{name}").count()
+        report.append((name, df.count() - kept, kept))
+    return spark.createDataFrame(report, "table_name string, removed_count bigint, kept_count bigint")
+
+
 def monitoring_retention(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Write the kept rows of each monitoring table; report removed and kept
-    counts per table."""
-    tables = {name: read_table(spark, tables_dir, name) for name in MONITORING_RETENTION}
-    out = run_folder(spark, "monitoring_retention")
-    for name, df in tables.items():
-        L.retained(df, name, as_of=as_of).write.parquet(f"{out}/{name}")
-    return L.retention_report(tables, as_of=as_of)
+    """Trim the monitoring tables, each to its own retention period."""
+    tables = {name: (read_table(spark, tables_dir, name), *policy) for name, policy in MONITORING_RETENTION.items()}
+    return trim_tables(spark, tables, run_folder(spark, "monitoring_retention"), as_of)
 
 
 def archive_bars(spark: SparkSession, tables_dir: str, archive_date="2024-07-01") -> DataFrame:

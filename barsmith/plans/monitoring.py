@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsmith.functions.joins import with_scalars
 from barsmith.operators import monitoring as M
+from barsmith.plans.lifecycle import trim_tables
 from barsmith.schemas import DEFAULT_AS_OF
 from barsmith.session import run_folder
-from barsmith.sources.tables import read_table
+from barsmith.sources.tables import append_table, read_table
 
 
 def metric_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,6 +128,20 @@ FROM system_metrics
 """
 
 
+def record_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Record every stored sample as if it were reported now, in the metric table of the run."""
+    out = run_folder(spark, "record_metrics") + "/system_metrics"
+    append_table(M.record_metrics(read_table(spark, tables_dir, "system_metrics")), out)
+    return spark.read.parquet(out)
+
+
+def trim_deliveries(spark: SparkSession, deliveries: DataFrame, out_dir: str, days: int = 180, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Write the notification history without deliveries older than ``days``
+    and report removed and kept counts and the success rate of the kept ones."""
+    counts = trim_tables(spark, {"deliveries": (deliveries, "sent_at", days)}, out_dir, as_of).drop("table_name")
+    return with_scalars(counts, M.success_rate(spark.read.parquet(f"{out_dir}/deliveries")))
+
+
 METRIC_HISTORY_SQL = """
 SELECT row_number() OVER (ORDER BY "timestamp" DESC, id DESC) AS position, id, metric_value, metadata, "timestamp"
 FROM system_metrics
@@ -222,3 +238,9 @@ ORDER BY rank LIMIT 10
 """
 
 RECORD_TELEMETRY_SQL = "SELECT id, sha256(query_text) AS query_hash, execution_time, rows_affected FROM query_log"
+
+RECORD_METRICS_SQL = """
+SELECT id, metric_name, metric_value, CASE WHEN json_valid(metadata) AND json_type(metadata) = 'OBJECT' THEN metadata END AS metadata,
+       TIMESTAMPTZ '2025-01-01 00:00:00+00' AS "timestamp"
+FROM system_metrics
+"""

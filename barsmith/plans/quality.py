@@ -39,9 +39,10 @@ def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.check_foreign_keys(strategies, users, trades)
 
 
-def integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    trades, users, bars = read_tables(spark, tables_dir, "trades", "users", "market_data")
-    return Q.integrity_report(trades, users, bars)
+def integrity_report(spark: SparkSession, tables_dir: str, fail: bool = False) -> DataFrame:
+    """Violations per integrity check. With ``fail`` any violation ends the job with an error."""
+    report = Q.integrity_report(*read_tables(spark, tables_dir, "trades", "users", "market_data"))
+    return Q.raise_on_failures(report) if fail else report
 
 
 def validate_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,7 +104,7 @@ def curate_trading_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
             rows = rows.withColumn("user_id", F.when(accepted, F.col("owner_id")).otherwise(F.col("user_id")))
         rows.withColumn("accepted", accepted).write.partitionBy("accepted").parquet(f"{out}/{name}")
         reports.append(spark.read.parquet(f"{out}/{name}").select(
-            F.lit(name).alias("table_name"), "id", F.col("owner_id").alias("user_id"), "accepted", "reasons"))
+            F.lit(name).alias("table_name"), "id", F.col("owner_id").alias("user_id"), F.col("accepted").cast("boolean").alias("accepted"), "reasons"))
     return reduce(DataFrame.unionByName, reports)
 
 
@@ -289,9 +290,8 @@ judged AS (
   SELECT 'strategies', id, owner, CASE WHEN owner IS NULL THEN ['unknown_user'] ELSE [] END FROM s
   UNION ALL
   SELECT 'trades', t.id, u.owner,
-         list_filter([CASE WHEN u.owner IS NULL THEN 'unknown_user' END,
-                      CASE WHEN s.owner IS NULL THEN 'unknown_strategy' END,
-                      CASE WHEN t.id IN (SELECT id FROM broken) THEN 'constraint' END], x -> x IS NOT NULL)
+         CASE WHEN u.owner IS NULL THEN ['unknown_user'] ELSE [] END || CASE WHEN s.owner IS NULL THEN ['unknown_strategy'] ELSE [] END
+           || CASE WHEN t.id IN (SELECT id FROM broken) THEN ['constraint'] ELSE [] END
   FROM trades t LEFT JOIN u ON u.id = t.user_id LEFT JOIN s ON s.id = t.strategy_id
 )
 SELECT table_name, id, user_id, len(reasons) = 0 AS accepted, reasons FROM judged

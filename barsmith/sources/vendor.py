@@ -10,6 +10,7 @@ that does not parse becomes a null rather than a failed task.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,6 +71,11 @@ def elements(payload: Column) -> Column:
     return F.try_variant_get(payload, "$", "array<variant>")
 
 
+def carries(name: str) -> Callable[[Column], Column]:
+    """A test whether a JSON value has the field ``name``, be it null."""
+    return lambda v: F.try_variant_get(v, f"$.{name}", "variant").isNotNull()
+
+
 def json_type_ok(v: Column, expected: str) -> Column:
     """Whether a present, non-null JSON value has the expected type."""
     kind = json_kind(v)

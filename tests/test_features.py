@@ -64,6 +64,9 @@ def test_prepare_features_stores_narrow_and_returns_wide(spark, sf01, tmp_dir):
     wide = P.prepare_features(spark, sf01, out_dir=tmp_dir)
     narrow = spark.read.parquet(f"{tmp_dir}/features")
     assert wide.count() == narrow.count() > 0
+    assert narrow.columns == ["symbol", "timestamp", "value", "trade_outcome"]
+    stored, kept = ({(r[0], r[1]) for r in df.collect()} for df in (narrow.select("timestamp", "value"), wide.select("timestamp", "close")))
+    assert stored == kept
     assert any(x.startswith("data_type_") for x in wide.columns) and "data_type" not in wide.columns
 
 

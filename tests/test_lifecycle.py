@@ -89,3 +89,11 @@ def test_append_batch_all_or_nothing(spark, sf001):
     assert n == 0 and same.count() == table.count()
     empty, n = L.append_batch(table, batch.limit(0))
     assert n == 0
+
+
+def test_retention_and_archive_filters_reach_the_scan(spark, sf001):
+    bars = read_table(spark, sf001, "market_data")
+    for kept in (L.apply_retention(bars), *L.archive_split(bars)):
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        pushed = plan.split("PushedFilters: [")[1].split("]")[0]
+        assert "timestamp" in pushed and "2024" in pushed

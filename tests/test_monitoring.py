@@ -21,6 +21,7 @@ CASES = [
     (P.monitoring_stats, P.MONITORING_STATS_SQL),
     (P.slow_queries, P.SLOW_QUERIES_SQL),
     (P.record_telemetry, P.RECORD_TELEMETRY_SQL),
+    (P.record_metrics, P.RECORD_METRICS_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
@@ -100,3 +101,11 @@ def test_performance_summary_shape(spark, sf01):
 def test_run_summary_matches_sql(spark, request, folder):
     tables = request.getfixturevalue(folder)
     assert_same(P.run_summary(spark, tables), duck(tables), P.RUN_SUMMARY_SQL)
+
+
+def test_deliveries_are_trimmed_and_rated(spark, tmp_dir):
+    old, new = dt.datetime(2024, 1, 1), dt.datetime(2024, 12, 1)
+    rows = [("SENT", old)] * 3 + [("SENT", new), ("SENT", None), ("FAILED", new)]
+    deliveries = spark.createDataFrame(rows, "status string, sent_at timestamp")
+    assert [tuple(map(str, r)) for r in P.trim_deliveries(spark, deliveries, tmp_dir + "/a").collect()] == [("3", "3", "66.67")]
+    assert [tuple(r) for r in P.trim_deliveries(spark, deliveries.limit(0), tmp_dir + "/b").collect()] == [(0, 0, None)]

@@ -17,6 +17,7 @@ CASES = [
     (P.find_data_gaps, P.FIND_DATA_GAPS_SQL),
     (P.curate_market_data, P.CURATE_MARKET_DATA_SQL),
     (P.data_coverage, P.DATA_COVERAGE_SQL),
+    (P.curate_trading_tables, P.CURATE_TRADING_TABLES_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
@@ -112,3 +113,8 @@ def test_coverage_on_built_rows(spark):
     got = {r.symbol: (r.expected_days, r.present_days, r.missing_days, r.coverage)
            for r in Q.data_coverage(bars, symbols).collect()}
     assert got == {"WKND": (0, 0, 0, None), "COIN": (4, 2, 2, 0.5), "STK": (5, 2, 3, 0.4)}
+
+
+def test_integrity_report_can_fail_the_job(spark, sf01):
+    with pytest.raises(ValueError, match="high_below_low="):
+        P.integrity_report(spark, sf01, fail=True)
