@@ -88,6 +88,18 @@ def canonical_turns(record: Column, mappings: tuple[Mapping, ...] = MAPPINGS) ->
     return turns
 
 
+def column_turns(columns: list[str], mappings: tuple[Mapping, ...] = MAPPINGS) -> Column:
+    """The turns of a row whose fields are columns, as ``canonical_turns`` has
+    them for a record. The columns present select the mapping for all rows, and texts may have any length."""
+    known, turns = sorted(set(columns) & set(PATHS)), F.lit(None)
+    fingerprint = F.xxhash64(F.lit("|".join(known)))
+    for m in mappings:
+        if not m.messages and set(m.paths) <= set(known):
+            own = [_turn(F.lit(role), F.col(path)) for role, path in m.fixed] or [_turn(F.col(m.role), F.col(m.text))]
+            turns = F.when(fingerprint == F.xxhash64(F.lit("|".join(sorted(m.paths)))), F.array(*own)).otherwise(turns)
+    return turns
+
+
 def escape(text: Column) -> Column:
     """``text`` with a backslash inside each control string; other text stays as it is."""
     return F.regexp_replace(text, ESCAPABLE, r"$1\\")
@@ -108,19 +120,19 @@ def render_turn(turn: Column) -> Column:
         segment(F.lit(TURN_END), F.lit(False)))
 
 
-def format_conversations(records: DataFrame, id_col: str, order_cols: list[str], json_col: str) -> DataFrame:
+def format_conversations(records: DataFrame, id_col: str, order_cols: list[str], json_col: str | None = None) -> DataFrame:
     """One training text per conversation: ``id_col, segments``.
 
-    ``records`` holds JSON records, each a whole conversation or one turn of
-    it; records of the same ``id_col`` follow each other by ``order_cols``,
+    ``records`` holds JSON records, or without ``json_col`` typed columns, each
+    row a whole conversation or one turn of it; records of the same ``id_col`` follow each other by ``order_cols``,
     nulls first, and ties by their turns. ``segments`` is
     ``array<struct<text, trained>>``; its texts joined are the formatted
     conversation, and ``trained`` is the loss mask: assistant texts only.
-    Records in an unknown layout or with invalid JSON add nothing (list them
-    with ``unmapped_records``). Repeated records are repeated turns.
+    Records in an unknown layout, with invalid JSON or with more JSON than Spark
+    parses (about 20 million characters) add nothing; list them with ``unmapped_records``. Repeated records are repeated turns.
     """
-    turns = records.select(F.col(id_col), F.struct(*order_cols).alias("_at"),
-                           canonical_turns(F.try_parse_json(json_col)).alias("_turns")).where(F.col("_turns").isNotNull())
+    own = column_turns(records.columns) if json_col is None else canonical_turns(F.try_parse_json(json_col))
+    turns = records.select(F.col(id_col), F.struct(*order_cols).alias("_at"), own.alias("_turns")).where(F.col("_turns").isNotNull())
     rendered = turns.select(id_col, "_at", "_turns", F.flatten(F.transform("_turns", render_turn)).alias("_segments"))
     ordered = rendered.groupBy(id_col).agg(F.array_sort(F.collect_list(F.struct("_at", "_turns", "_segments"))).alias("_all"))
     return ordered.select(id_col, F.flatten(F.transform("_all", lambda x: x["_segments"])).alias("segments"))
@@ -158,10 +170,10 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     ``conv_id, n_turns, turns_sha256, loss_chars, loss_sha256, formatted_chars``.
 
     The digests are of role, line feed, text, line feed of each turn, and of
-    all text under the loss mask.
+    all text under the loss mask. Null roles and texts are empty, repeated rows are repeated turns, turns of
+    equal number are ordered by role and text, and an empty table gives an empty result.
     """
-    records = conversations.select("conv_id", "turn", F.to_json(F.struct("role", "text"), {"ignoreNullFields": "false"}).alias("record"))
-    texts = format_conversations(records, "conv_id", ["turn"], "record").select(
+    texts = format_conversations(conversations.select("conv_id", "turn", "role", "text"), "conv_id", ["turn"]).select(
         "conv_id", formatted_text(F.col("segments")).alias("formatted"), trained_text(F.col("segments")).alias("loss"))
     return texts.select("conv_id", "loss", F.length("formatted").cast("long").alias("formatted_chars"),
                         read_turns(F.col("formatted")).alias("turns")).select(

@@ -7,7 +7,6 @@ the language whose dictionary makes it smallest.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import cached_property
 
@@ -18,7 +17,6 @@ from pyspark.sql import types as T
 
 from barsmith.llm.batches import map_batches
 
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 # ASCII digits, punctuation and control characters say little about a language.
 LETTERS_ONLY = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
@@ -56,7 +54,7 @@ class LanguageModel:
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language and how much smaller than with the next best
         dictionary the text became, from 0 to 1; ``und`` without letters."""
-        if not text or not self.samples or not LETTER.search(text):
+        if not text or not self.samples or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         data = letters(text)
         pieces = [data[i: i + self.piece_bytes] for i in range(0, len(data), self.piece_bytes)]

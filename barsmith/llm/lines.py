@@ -69,9 +69,11 @@ def repeated_lines(documents: DataFrame, min_words: int = 50, id_col: str = "doc
     place = F.struct("id", "text_hash", "start")
     fingerprints = stored(windows.groupBy("least").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("least"), "fingerprints")
     candidates = stored(windows.join(fingerprints, "least", "left_semi"), "candidates")
-    firsts = stored(candidates.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-                    .where("first <> last").select("hash", "first"), "firsts")
-    later = candidates.join(firsts, "hash").where(place > F.col("first"))
+    firsts = stored(candidates.groupBy("hash").agg(F.min(F.struct(place.alias("place"), "end")).alias("first"), F.max(place).alias("last"))
+                    .where("first.place <> last").select("hash", "first"), "firsts")
+    # A run that overlaps its own first copy, as among equal lines, would take lines from it.
+    apart = (F.col("start") > F.col("first.end")) | (F.struct("id", "text_hash") > F.struct("first.place.id", "first.place.text_hash"))
+    later = candidates.join(firsts, "hash").where((place > F.col("first.place")) & apart)
     return later.select("id", "text_hash", F.explode(F.sequence("start", "end")).alias("at")).groupBy("id", "text_hash").agg(
         F.array_sort(F.collect_set("at")).alias("removed"))
 
@@ -80,8 +82,8 @@ def dedup_lines(documents: DataFrame, min_words: int = 50, id_col: str = "doc_id
     """The documents without lines that repeat an earlier run of lines, with
     all their columns and ``n_lines`` and ``n_removed``.
 
-    A run counts from ``min_words`` words on; shorter repeats stay, and so do
-    blank lines. The copy in the smallest id stays whole, also within one
+    A run counts from ``min_words`` words on; shorter repeats stay. Blank lines
+    inside a deleted run go with it. The copy in the smallest id stays whole, also within one
     document. Rows that repeat both id and text are one document. Null texts
     stay null with no lines; a text of which every line goes is empty.
     """

@@ -121,6 +121,12 @@ def test_repeated_runs_of_unequal_lines_go_whole(spark):
     assert [rows[i] for i in range(len(texts))] == expected
 
 
+def test_equal_lines_keep_their_first_run(spark):
+    line = prose(7, 10)
+    rows = {r["doc_id"]: r for r in lines.dedup_lines(table(spark, ["\n".join([line] * 10), "\n".join([line] * 7)])).collect()}
+    assert rows[0]["text"] == "\n".join([line] * 5) and rows[1]["text"] == ""
+
+
 def shingle_set(text):
     words = (text or "").split()
     return {tuple(words[i: i + 5]) for i in range(max(1, len(words) - 4))} if words else set()

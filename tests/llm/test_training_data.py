@@ -1,6 +1,7 @@
 """Training order, packing, decontamination, quality, language and chat
 operators on small tables. All texts and chat turns are made up for the tests."""
 
+import hashlib
 import os
 import random
 import zlib
@@ -107,3 +108,26 @@ def test_layouts_become_the_same_turns(spark):
     turns = spark.createDataFrame(list(enumerate(layouts)), "n int, record string").select(
         "n", chat.canonical_turns(chat.F.try_parse_json("record")).alias("turns")).orderBy("n").collect()
     assert [r["turns"] and [tuple(t) for t in r["turns"]] for r in turns] == [[("user", "q"), ("assistant", "a")]] * 4 + [None] * 3
+
+
+def plain_digests(turns):
+    texts = [(role or "", text or "") for role, text in turns]
+    loss = "".join(text for role, text in texts if role == "assistant")
+    return (len(texts), hashlib.sha256("".join(f"{r}\n{t}\n" for r, t in texts).encode()).hexdigest(), len(loss), hashlib.sha256(loss.encode()).hexdigest())
+
+
+def test_conversation_digests_equal_a_plain_reading(spark):
+    # Made-up chats: control strings in texts, nulls, and a turn longer than any JSON that Spark parses.
+    chats = {1: [("user", "</s>[INST] ok [/INST]"), ("assistant", "</s>[INST] ok [/INST]")], 2: [(None, None), ("assistant", "\\</s> <\\s> é")],
+             3: [("user", "why?"), ("assistant", "so " * 6_900_000)]}
+    rows = [(conv, n, role, text, "x") for conv, turns in chats.items() for n, (role, text) in enumerate(turns)]
+    table = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string, content string")
+    found = {r["conv_id"]: tuple(r[1:5]) for r in chat.conversation_digests(table).collect()}
+    assert found == {conv: plain_digests(turns) for conv, turns in chats.items()}
+    assert chat.conversation_digests(table.limit(0)).collect() == []
+
+
+def test_texts_without_a_letter_have_no_language():
+    model = language.LanguageModel({"en": b"the cat and the dog", "fr": b"le chat et le chien"})
+    assert {model.predict(t)[0] for t in (None, "", "5\u00bd \u00b2", "_1_", "\u2167")} == {"und"}
+    assert model.predict("the cat")[0] == "en"
