@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barsmith.functions.ranking import with_position
+
 c = F.col
 
 
@@ -83,7 +85,7 @@ def vocabulary(df: DataFrame, columns: list[str], max_values: int = 1000) -> dic
     counts = {r["k"]: r["n"] for r in seen.groupBy("k").agg(F.count(F.lit(1)).alias("n")).collect()}
     too_many = {k: n for k, n in counts.items() if n > max_values}
     if too_many:
-        raise ValueError(f"too many distinct values to one-hot encode: {too_many}")
+        raise ValueError(f"too many distinct values for a column each, use encode_long: {too_many}")
     vocab: dict[str, list[str | None]] = {x: [] for x in columns}
     for r in seen.collect():
         vocab[r["k"]].append(r["v"])
@@ -111,6 +113,22 @@ def one_hot_encode(df: DataFrame, columns: list[str] | None = None, max_values:
     return df.select(*out)
 
 
+def encode_long(df: DataFrame, columns: list[str] | None = None, id_col: str = "id") -> tuple[DataFrame, DataFrame]:
+    """String columns as sparse indicators, for any number of distinct values.
+
+    Returns ``(indicators, features)``: a row ``id_col, feature`` for every
+    column of every row, and what each feature number stands for (``feature,
+    column, value``; numbers from 0 by column and value). A null is a value of its own.
+    """
+    columns = [x for x in string_columns(df) if x != id_col] if columns is None else columns
+    pairs = F.explode(F.array(*[F.struct(F.lit(x).alias("column"), c(x).cast("string").alias("value")) for x in columns])).alias("p")
+    cells = df.select(c(id_col), pairs).select(id_col, "p.*")
+    features = with_position(cells.select("column", "value").distinct(), [c("column"), c("value").asc_nulls_last()], "feature", 0)
+    names = features.select("feature", c("column").alias("_column"), c("value").alias("_value"))
+    same = (c("column") == c("_column")) & c("value").eqNullSafe(c("_value"))
+    return cells.join(names, same).select(id_col, "feature"), features
+
+
 # A small finance-news lexicon of our own: word -> (polarity, subjectivity).
 HEADLINE_LEXICON = {
     "beats": (0.6, 0.5), "surges": (0.7, 0.6), "rally": (0.6, 0.6), "record": (0.5, 0.4),

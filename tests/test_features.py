@@ -1,5 +1,7 @@
 import pytest
 
+from pyspark.sql import functions as F
+
 from barsmith.operators import features as X
 from barsmith.plans import features as P
 from compare import assert_same, duck
@@ -91,3 +93,11 @@ def test_feature_rows_defaults(spark):
     nothing = features.limit(0)
     assert sorted(tuple(r) for r in X.feature_rows(requested, nothing).collect()) == [
         ("AAA", 0.0, 0.0, 1), ("BBB", 0.0, 0.0, 1)]
+
+
+def test_long_encoding_takes_any_number_of_values(spark):
+    many = spark.range(100_000).select("id", F.concat(F.lit("v"), F.col("id")).alias("name"), F.when(F.col("id") > 9, "late").alias("_value"))
+    indicators, features = X.encode_long(many)
+    assert features.count() == 100_002 and indicators.count() == 200_000
+    back = indicators.join(features, "feature").groupBy("id").pivot("column", ["name", "_value"]).agg(F.first("value"))
+    assert back.exceptAll(many).count() == 0 and many.exceptAll(back).count() == 0
