@@ -6,7 +6,6 @@ codegen and pushes down where the scan allows.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Mapping
 from typing import Any
 
@@ -101,15 +100,3 @@ def timestamp_text(c: Column) -> Column:
     micros = F.unix_micros(c) % 1_000_000
     frac = F.date_format(c, ".SSSSSS")
     return F.when(micros == 0, base).otherwise(F.concat(base, frac))
-
-
-def upper_trim(c: Column) -> Column:
-    return F.upper(F.trim(c))
-
-
-def utc_date(c: Column) -> Column:
-    return F.to_date(c)
-
-
-def as_datetime(value) -> dt.datetime:
-    return parse_time(value)

@@ -56,11 +56,6 @@ def check_bar_constraints(bars: DataFrame) -> DataFrame:
     )
 
 
-def batch_is_valid(bars: DataFrame) -> Column:
-    """Aggregate expression: true when no row breaks a bar constraint."""
-    return F.coalesce(F.bool_and(F.size(violation_list(bar_constraint_checks())) == 0), F.lit(True))
-
-
 def validate_bars(bars: DataFrame) -> DataFrame:
     """Pass or fail per symbol series: price consistency and positive values
     over every row; a null or NaN fails its rule."""
