@@ -4,9 +4,9 @@ Comparing the strings at all positions would move many times the corpus, so
 positions are compared by their surroundings first. In each string of ``size`` bytes the
 part of half that length with the smallest hash is its anchor; equal strings
 have equal anchors at equal places. Neighbouring strings mostly share an
-anchor and form one slice. Slices whose anchor occurs once are unique, slices that are equal as
-a whole are repeated, and only what shares an anchor but differs around it is
-compared string by string.
+anchor and form one slice. Slices whose anchor occurs once are unique and go no further,
+slices that are equal as a whole are repeated, and only what shares an anchor but differs
+around it is compared string by string.
 """
 
 from __future__ import annotations
@@ -84,17 +84,19 @@ def repeated_strings(documents: DataFrame, size: int = 200, id_col: str = "doc_i
                                                   pa.array(strings[starts])], names=hashed.names)
 
     texts = documents.select(F.col(id_col).alias("id"), text_key(text_col).alias("text_hash"), F.col(text_col).alias("text"))
-    places = stored(map_batches(texts, to_slices, sliced), "slices")
+    every = stored(map_batches(texts, to_slices, sliced), "slices")
+    shared = stored(every.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"), "anchors")
+    places = stored(every.join(shared, "anchor", "left_semi"), "places")
     kinds = stored(places.groupBy("anchor", "content").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "text_hash", "first", "last")).alias("one")), "kinds")
     # Anchors around which some slice is alone in its content, but not alone.
     unsure = kinds.groupBy("anchor").agg(F.min("n").alias("least"), F.count(F.lit(1)).alias("kinds")).where("least = 1 AND kinds > 1")
     compared = kinds.join(unsure, "anchor", "left_semi").select("one.*").groupBy("id", "text_hash").agg(
         F.collect_list(F.struct("first", "last")).alias("slices"))
-    # Rows that repeat id and text hold the same strings; one of them is compared.
+    # Rows that repeat id and text are all compared, being copies of each other.
     holders = texts.where(F.octet_length("text") >= size).alias("t").join(
         compared.alias("c"), F.expr("t.id <=> c.id AND t.text_hash = c.text_hash")).select("t.id", "t.text_hash", "t.text", "c.slices")
-    strings = stored(map_batches(holders, to_strings, hashed).dropDuplicates(["id", "text_hash", "start"]), "strings")
+    strings = stored(map_batches(holders, to_strings, hashed), "strings")
     several = strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("string")
     single = strings.join(several, "string", "left_semi").select("id", "text_hash", "start", (F.col("start") + size).alias("end"))
     whole = places.join(kinds.where("n > 1").select("anchor", "content"), ["anchor", "content"], "left_semi").select(
