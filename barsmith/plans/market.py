@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barsmith.operators import bars as B
 from barsmith.operators.indicators import analysis_rows
+from barsmith.operators.indicators import backtest_moving_average as backtest
 from barsmith.operators.indicators import technical_indicators as technical
 from barsmith.session import run_folder
 from barsmith.sources.tables import read_table
@@ -77,6 +78,11 @@ def technical_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found
 
 
+def backtest_moving_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Growth, greatest fall and entries of the moving-average strategy over 14, 20 and 50 bars, for every stored series."""
+    return backtest(read_table(spark, tables_dir, "market_data"))
+
+
 MARKET_STATS_SQL = f"""
 WITH stored AS ({STORED_BARS_SQL})
 SELECT symbol,
@@ -176,3 +182,23 @@ WHERE data_type = 'STOCK'
   AND "timestamp" >= TIMESTAMPTZ '2024-01-01 00:00:00+00'
   AND "timestamp" < TIMESTAMPTZ '2025-01-01 00:00:00+00'
 """
+
+BACKTEST_MOVING_AVERAGE_SQL = f"""
+WITH stored AS ({STORED_BARS_SQL}),
+bars AS (
+  SELECT symbol, data_type, period, "timestamp", close, lag(close) OVER w AS previous,
+         count(*) OVER k = period AND lag(close) OVER w * period > sum(close) OVER k AS held
+  FROM (SELECT * FROM stored WHERE close > 0) s, (VALUES (14), (20), (50)) p(period)
+  WINDOW w AS (PARTITION BY symbol, data_type, period ORDER BY "timestamp"),
+         k AS (PARTITION BY symbol, data_type, period ORDER BY "timestamp" ROWS BETWEEN period PRECEDING AND 1 PRECEDING)
+),
+grown AS (
+  SELECT *, product(CASE WHEN held THEN close::DOUBLE / previous::DOUBLE ELSE 1 END) OVER w AS growth,
+         coalesce(held, false) AND NOT coalesce(lag(held) OVER w, false) AS entered
+  FROM bars WINDOW w AS (PARTITION BY symbol, data_type, period ORDER BY "timestamp")
+),
+peaks AS (SELECT *, max(growth) OVER (PARTITION BY symbol, data_type, period ORDER BY "timestamp") AS peak FROM grown)
+SELECT symbol, data_type, period, arg_max(growth, "timestamp") AS growth, max(1 - growth / peak) AS max_drawdown,
+       count(*) FILTER (entered) AS entries, arg_max(close, "timestamp")::DOUBLE / arg_min(close, "timestamp")::DOUBLE AS hold_growth
+FROM peaks GROUP BY ALL
+"""
