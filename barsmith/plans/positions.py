@@ -4,7 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barsmith.operators import ingest as I
 from barsmith.operators import positions as P
+from barsmith.operators.indicators import technical_indicators
+from barsmith.operators.training_set import trade_training_set as training_set
+from barsmith.session import run_folder
 from barsmith.sources.tables import read_table, read_tables
 
 
@@ -18,6 +22,17 @@ def portfolio_value_at_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.portfolio_value_at_risk(*read_tables(spark, tables_dir, "trades", "market_data"))
 
 
+def trade_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every trade with what was known before it and how the position that it opened ended."""
+    trades, bars, vendor = read_tables(spark, tables_dir, "trades", "market_data", "vendor_responses")
+    out = run_folder(spark, "trade_training_set")
+    sources = {"indicators": technical_indicators(bars), "fundamentals": I.fundamentals(vendor), "news": I.news_items(vendor),
+               "round_trips": P.match_round_trips(trades)}
+    for name, rows in sources.items():
+        rows.write.parquet(f"{out}/{name}")
+    return training_set(trades, *[spark.read.parquet(f"{out}/{name}") for name in sources])
+
+
 MATCH_ROUND_TRIPS_SQL = """
 WITH f AS (
   SELECT id, strategy_id, upper(trim(symbol)) AS symbol, upper(trim(side)) AS side, executed_at, filled_price AS price, filled_quantity AS units

@@ -24,7 +24,9 @@ def test_jobs_match_sql(spark, request, job, sql, tables):
 
 
 def test_short_and_unpriced_positions(spark):
-    day = lambda n: dt.datetime(2024, 12, n, 12)
+    def day(n):
+        return dt.datetime(2024, 12, n, 12)
+
     trades = spark.createDataFrame(
         [(1, 7, " abc", "sell", Decimal(10), Decimal(5), Decimal(1), day(28)), (2, 7, "XYZ", "BUY", Decimal(2), Decimal(3), Decimal(0), day(30)),
          (3, 7, "ABC", "BUY", Decimal(10), Decimal(4), Decimal(1), day(31)), (4, 7, "ABC", "HOLD", Decimal(10), Decimal(4), Decimal(1), day(27))],

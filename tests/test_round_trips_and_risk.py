@@ -52,7 +52,9 @@ def test_round_trips_equal_queues_of_open_fills(spark):
 
 
 def test_risk_of_short_and_unpriced_positions(spark):
-    day = lambda n: dt.datetime(2024, 12, 31) - dt.timedelta(days=n)
+    def day(n):
+        return dt.datetime(2024, 12, 31) - dt.timedelta(days=n)
+
     # The price doubles and halves by turns, each day for 40 days.
     bars = spark.createDataFrame([(n, "ABC", day(n), "STOCK", Decimal(10 if n % 2 else 20), day(n)) for n in range(40)], BARS)
     trades = spark.createDataFrame(
