@@ -58,6 +58,7 @@ def repeated_strings(documents: DataFrame, size: int = 200, id_col: str = "doc_i
         return T.StructType([T.StructField("id", id_type), *(T.StructField(n, T.LongType()) for n in names)])
 
     def stored(df: DataFrame, name: str) -> DataFrame:
+        """``df`` read back from a table."""
         df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
@@ -97,11 +98,11 @@ def repeated_strings(documents: DataFrame, size: int = 200, id_col: str = "doc_i
     holders = texts.where(F.octet_length("text") >= size).alias("t").join(
         compared.alias("c"), F.expr("t.id <=> c.id AND t.text_hash = c.text_hash")).select("t.id", "t.text_hash", "t.text", "c.slices")
     strings = stored(map_batches(holders, to_strings, hashed), "strings")
-    several = strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("string")
+    several = stored(strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("string"), "several")
     single = strings.join(several, "string", "left_semi").select("id", "text_hash", "start", (F.col("start") + size).alias("end"))
     whole = places.join(kinds.where("n > 1").select("anchor", "content"), ["anchor", "content"], "left_semi").select(
         "id", "text_hash", F.col("first").alias("start"), (F.col("last") + size).alias("end"))
-    return whole.unionAll(single)
+    return stored(whole.unionAll(single), "ranges")
 
 
 def dedup_substrings(documents: DataFrame, size: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
