@@ -161,10 +161,12 @@ def sharpe_ratio(bars: DataFrame, symbols: DataFrame, days: int = 30, as_of=DEFA
         F.avg("daily_return").alias("_m"),
         F.stddev_pop("daily_return").alias("_s"),
     )
-    raw = (F.col("_m") * TRADING_DAYS - RISK_FREE_RATE) / (F.col("_s") * math.sqrt(TRADING_DAYS))
+    # Spark may compute the quotient before it looks at a condition, so the division itself must allow a deviation of 0.
+    raw = F.try_divide(F.col("_m") * TRADING_DAYS - RISK_FREE_RATE, F.col("_s") * math.sqrt(TRADING_DAYS))
     finite = raw.isNotNull() & ~F.isnan(raw) & (F.abs(raw) != float("inf"))
-    value = F.when((F.col("_s") != 0) & finite, F.round(raw, 4))
-    stats = agg.select("symbol", value.cast(MONEY).alias("sharpe"))
+    value = F.when(finite, F.round(raw, 4))
+    # Equal returns that differ in their last binary digit give a quotient beyond the column, and count as undefined too.
+    stats = agg.select("symbol", value.try_cast(MONEY).alias("sharpe"))
     return _per_listed_symbol(symbols, stats, "sharpe", F.lit(0).cast(MONEY))
 
 

@@ -145,7 +145,7 @@ v AS (
               ELSE round((m * 252 - 0.02) / (s * sqrt(252)), 4) END AS sharpe
   FROM a
 )
-SELECT s.symbol, CAST(coalesce(v.sharpe, 0) AS DECIMAL(10,4)) AS sharpe
+SELECT s.symbol, coalesce(TRY_CAST(v.sharpe AS DECIMAL(10,4)), 0) AS sharpe
 FROM symbols s LEFT JOIN v USING (symbol)
 """
 

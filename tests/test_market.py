@@ -1,5 +1,9 @@
+import datetime as dt
+from decimal import Decimal
+
 import pytest
 
+from barsmith.operators import bars as B
 from barsmith.plans import market as M
 from compare import assert_same, duck
 
@@ -24,3 +28,15 @@ def test_market_jobs_match_sql(spark, sf01, job, sql):
 @pytest.mark.parametrize("job,sql", CASES[:4], ids=[c[0].__name__ for c in CASES[:4]])
 def test_market_jobs_on_odd_rows(spark, odd, job, sql):
     assert_same(job(spark, odd), duck(odd), sql, allow_empty=True)
+
+
+def test_sharpe_ratio_of_steady_returns_is_zero(spark):
+    start = dt.datetime(2024, 12, 10, tzinfo=dt.timezone.utc)
+    closes = {"FLAT": [5, 5, 5], "PAIR": [5, 6], "ONE": [7], "TENTHS": ["10", "11", "12.1"], "MOVES": [5, 6, 5]}
+    rows = [(n, symbol, start + dt.timedelta(days=n), "STOCK", Decimal(close), start)
+            for symbol, series in closes.items() for n, close in enumerate(series)]
+    bars = spark.createDataFrame(rows, "id long, symbol string, timestamp timestamp, data_type string, close decimal(10,4), created_at timestamp")
+    symbols = spark.createDataFrame([(s,) for s in [*closes, "NONE"]], "symbol string")
+    found = {r.symbol: r.sharpe for r in B.sharpe_ratio(bars, symbols).collect()}
+    assert found.pop("MOVES") == Decimal("1.4363")
+    assert set(found.values()) == {Decimal(0)} and len(found) == 5
