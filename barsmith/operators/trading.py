@@ -177,11 +177,21 @@ def execution_slippage(trades: DataFrame, ticks: DataFrame) -> DataFrame:
     return found.select("trade_id", c("last.ts").alias("market_ts"), c("last.price").alias("market_price"), cost.alias("slippage"))
 
 
-def _through(df: DataFrame, keys: list[str], end: Column) -> DataFrame:
-    """Each row of a daily state repeated for every ``day`` until the next row of its ``keys``, or until ``end``."""
+def _until(df: DataFrame, keys: list[str], end: Column) -> DataFrame:
+    """Adds ``until``: the last day that a row of a daily state holds, before the next row of its ``keys``, or ``end``."""
     following = F.lead("day").over(Window.partitionBy(*keys).orderBy("day"))
-    return df.withColumn("_last", F.coalesce(F.date_sub(following, 1), end)).withColumn(
-        "day", F.explode(F.sequence("day", "_last"))).drop("_last")
+    return df.withColumn("until", F.coalesce(F.date_sub(following, 1), end))
+
+
+def _each_day(df: DataFrame) -> DataFrame:
+    """Each row repeated for every ``day`` to its ``until``."""
+    return df.withColumn("day", F.explode(F.sequence("day", "until"))).drop("until")
+
+
+def _by_month(df: DataFrame) -> DataFrame:
+    """Each row cut into one for every ``month`` between its ``day`` and ``until``."""
+    months = df.withColumn("month", F.explode(F.sequence(F.trunc("day", "month"), F.trunc("until", "month"), F.expr("INTERVAL 1 MONTH"))))
+    return months.withColumns({"day": F.greatest("day", "month"), "until": F.least("until", F.last_day("month"))})
 
 
 def _so_far(df: DataFrame, keys: list[str], name: str) -> DataFrame:
@@ -196,7 +206,10 @@ def strategy_equity_curve(trades: DataFrame, bars: DataFrame, end_date="2024-12-
 
     Fills are summed per day before anything is ordered, so a busy strategy or
     symbol has at most one row a day. Positions meet prices by symbol and
-    day. A position without any price so far adds nothing and is counted.
+    month, as spans of days beside the month's closes. Only where all spans of a
+    strategy's month are together do they become days, which are added up
+    on the spot: the days of single positions, many times the fills, are never moved or
+    sorted. A position without any price so far adds nothing and is counted.
     """
     end = F.lit(parse_date(end_date))
     sign = F.when(c("side") == "BUY", 1).otherwise(-1)
@@ -205,20 +218,26 @@ def strategy_equity_curve(trades: DataFrame, bars: DataFrame, end_date="2024-12-
         (-sign * (c("filled_quantity") * c("filled_price")) - F.coalesce("commission", F.lit(0).cast(MONEY))).cast("decimal(28,8)").alias("cash"))
 
     cash = moves.groupBy("strategy_id", "day").agg(F.sum("cash").alias("cash"))
-    cash = _through(_so_far(cash, ["strategy_id"], "cash"), ["strategy_id"], end)
+    cash = _by_month(_until(_so_far(cash, ["strategy_id"], "cash"), ["strategy_id"], end))
 
     position = ["strategy_id", "symbol"]
-    held = moves.groupBy(*position, "day").agg(F.sum("held").alias("held"))
-    held = _through(_so_far(held, position, "held"), position, end).where("held <> 0")
+    held = moves.where("strategy_id IS NOT NULL").groupBy(*position, "day").agg(F.sum("held").alias("held"))
+    held = _by_month(_until(_so_far(held, position, "held"), position, end).where("held <> 0"))
     newest_first = F.struct((-F.unix_micros("timestamp")).alias("age"), "data_type", "created_at", "id", "close")
     prices = bars.select(F.upper(F.trim("symbol")).alias("symbol"), F.to_date("timestamp").alias("day"), newest_first.alias("bar")).where(
         c("day") <= end).groupBy("symbol", "day").agg(F.min("bar").getField("close").alias("close"))
-    value = held.join(_through(prices, ["symbol"], end), ["symbol", "day"], "left").groupBy("strategy_id", "day").agg(
-        F.sum((c("held").cast("decimal(20,4)") * c("close")).cast("decimal(32,8)")).alias("value"), F.count_if(c("close").isNull()).alias("unpriced"))
+    # A symbol has a close for every day since its first, so a month's closes are told apart by their place.
+    closes = _each_day(_until(prices, ["symbol"], end)).groupBy("symbol", F.trunc("day", "month").alias("month")).agg(
+        F.min("day").alias("since"), F.sort_array(F.collect_list(F.struct("day", "close"))).getField("close").alias("closes"))
 
+    spans = held.join(closes, ["symbol", "month"], "left").drop("symbol").unionByName(cash, allowMissingColumns=True)
+    days = _each_day(spans.repartition("strategy_id", "month")).withColumn("close", F.get("closes", F.date_diff("day", "since")))
     amount = "decimal(38,8)"
     worth = F.coalesce(c("value").cast(amount), F.lit(0).cast(amount))
-    return cash.join(value, ["strategy_id", "day"], "left").select(
+    return days.groupBy("strategy_id", "month", "day").agg(
+        F.max("cash").alias("cash"), F.sum((c("held").cast("decimal(20,4)") * c("close")).cast("decimal(32,8)")).alias("value"),
+        F.count_if(c("held").isNotNull() & c("close").isNull()).alias("unpriced"),
+    ).select(
         "strategy_id", "day", c("cash").cast(amount).alias("cash"), worth.alias("market_value"),
         (c("cash").cast("decimal(37,8)") + worth.cast("decimal(37,8)")).cast(amount).alias("equity"),
-        F.coalesce("unpriced", F.lit(0)).cast("bigint").alias("unpriced_symbols"))
+        c("unpriced").cast("bigint").alias("unpriced_symbols"))
