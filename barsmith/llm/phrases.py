@@ -1,10 +1,10 @@
 """Fixed phrases: word sequences much more frequent than their parts suggest.
 
-Frequent phrases are found shard by shard. A phrase with ``min_count``
-occurrences in all must reach its proportional share of them in at least one
-shard, so each shard is searched completely at that lowered support, first for
-words and pairs, then for longer phrases made of reported pairs. What some
-shard reports is then counted exactly over all texts.
+Phrases are first counted by their hashes, over all texts: words and pairs,
+then longer phrases made of frequent pairs. What has ``min_count`` occurrences
+there is counted again by its words, so hashes only save work. The rows
+shuffled for the first count follow from the texts alone and not from how many
+there are, so they grow in proportion to the corpus.
 """
 
 from __future__ import annotations
@@ -25,7 +25,8 @@ from barsmith.session import run_folder
 SENTENCE_END, SPACE = "[.,;:!?\\x0A-\\x0D]", "[\\x20\\x09]+"
 NO_LANGUAGE = "und"
 ROWS_AT_ONCE = 250  # texts whose words are held in memory together
-FILTER_BITS = 27  # the filter of reported phrases takes 16 MB however many there are
+SHUFFLED_BITS = np.uint64(2**64 - 2**24)  # the first 40 bits of a hash tell enough phrases apart, and the zeros after them compress well
+FILTER_BITS = 27  # the filter of frequent phrases takes 16 MB however many there are
 
 c = F.col
 
@@ -88,14 +89,14 @@ def _merged(parts: list[tuple[np.ndarray, np.ndarray]], slices: int = 32) -> Ite
             yield hashes[first], np.add.reduceat(counts, first)
 
 
-def _passes(reported: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+def _passes(frequent: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which hashes the filter knows; a few others pass as well."""
     place = hashes >> np.uint64(64 - FILTER_BITS)
-    return reported[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1) == 1
+    return frequent[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1) == 1
 
 
 def _longer(words: Words, max_words: int, pairs: np.ndarray) -> Iterator[np.ndarray]:
-    """The hashes of phrases of three words and more all of whose pairs were reported."""
+    """The hashes of phrases of three words and more all of whose pairs are frequent."""
     known = np.zeros(len(words.code), bool)
     for n, start, mixed in words.phrases(max_words):
         if n == 2:
@@ -104,41 +105,30 @@ def _longer(words: Words, max_words: int, pairs: np.ndarray) -> Iterator[np.ndar
             yield mixed[np.all([known[start + i] for i in range(n - 1)], axis=0)]
 
 
-def _reported(texts: DataFrame, total_bytes: int, min_count: int, max_words: int, shard_bytes: int, pairs: np.ndarray | None) -> DataFrame:
-    """What the shards report: ``hash, excess``. Without ``pairs`` they are
-    searched for words and pairs, else for longer phrases.
-
-    A shard is a run of texts of about ``shard_bytes``, so a task holds no more
-    than that at once. It reports the phrases that reach its share of
-    ``min_count``. Of any other phrase it has fewer; how many that can be is
-    its ``slack``, reported in a row without hash, and ``excess`` is what a
-    phrase has beyond it. So ``sum(excess) + sum(slack)`` is never below the
-    true count of a phrase, and equal to it where shards are small.
-    """
-    schema = T.StructType([T.StructField("hash", T.LongType()), T.StructField("excess", T.LongType())])
+def _hash_counts(texts: DataFrame, max_words: int, shard_bytes: int, pairs: np.ndarray | None) -> DataFrame:
+    """``hash, count`` of words and pairs or, given the frequent ``pairs``, of
+    longer phrases made of these: a row for each run of texts of about
+    ``shard_bytes`` that has the phrase. A task holds the phrases of one run at once."""
+    schema = T.StructType([T.StructField("hash", T.LongType()), T.StructField("count", T.IntegerType())])
     shared = None if pairs is None else texts.sparkSession.sparkContext.broadcast(pairs)
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def report() -> Iterator[pa.RecordBatch]:
-            slack = max(0, -(-min_count * size // total_bytes) - 1)
-            yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.array([slack], pa.int64())], names=schema.names)
+        def counted() -> Iterator[pa.RecordBatch]:
             for hashes, counts in _merged(parts):
-                often = counts > slack
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes[often].view(np.int64)), pa.array(counts[often] - slack, pa.int64())], names=schema.names)
+                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts, pa.int32())], names=schema.names)
 
         parts, size = [], 0
         for rows in _few_rows(batches):
             words = Words(rows.column(0), rows.column(1))
             found = _longer(words, max_words, shared.value) if shared else (mixed for _, _, mixed in words.phrases(2))
-            hashes, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
+            hashes, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]) & SHUFFLED_BITS, return_counts=True)
             parts.append((hashes, counts.astype(np.int32)))
             size += pc.sum(pc.binary_length(rows.column(0))).as_py() or 0
             if size >= shard_bytes:
-                yield from report()
+                yield from counted()
                 parts, size = [], 0
         if parts:
-            yield from report()
+            yield from counted()
 
     return map_batches(texts, mine, schema)
 
@@ -153,13 +143,13 @@ def _filter_of(hashes: DataFrame) -> np.ndarray:
     return table
 
 
-def _counted(texts: DataFrame, reported: np.ndarray, max_words: int) -> DataFrame:
+def _counted(texts: DataFrame, frequent: np.ndarray, max_words: int) -> DataFrame:
     """``lang, phrase, words, count`` of every phrase that passes the filter, a
     row for each few texts that have it. Phrases are told apart by their
     words, not by hashes. A row with 0 ``words`` counts all words of a language."""
     schema = T.StructType([T.StructField("lang", T.StringType()), T.StructField("phrase", T.StringType()),
                            T.StructField("words", T.IntegerType()), T.StructField("count", T.LongType())])
-    shared = texts.sparkSession.sparkContext.broadcast(reported)
+    shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _few_rows(batches):
@@ -226,24 +216,18 @@ def collocations(documents: DataFrame, min_count: int = 30, max_words: int = 4,
     ``und``. Repeated rows count each time. An empty table gives an empty
     result, and other columns are ignored.
 
-    Shards of ``shard_bytes`` report little as long as the corpus is smaller than
-    ``min_count`` shards. In larger ones every phrase reaches its share and is
-    counted by its hash in a shuffle, so raise ``min_count`` with the corpus.
+    A task adds up the phrases of about ``shard_bytes`` of text in memory before they are shuffled.
     """
     spark, folder = documents.sparkSession, run_folder(documents.sparkSession, "phrases")
     texts = documents.where(c(text_col).isNotNull()).select(c(text_col).alias("text"), F.coalesce(lang_col, F.lit(NO_LANGUAGE)).alias("lang"))
-    total = texts.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 1
-    # Tasks that read less than a shard would report more than they need to.
-    shards = texts.coalesce(max(1, -(-total // shard_bytes)))
-
-    def frequent_in(name: str, pairs: np.ndarray | None) -> np.ndarray:
-        _reported(shards, total, min_count, max_words, shard_bytes, pairs).write.parquet(f"{folder}/{name}")
-        reported = spark.read.parquet(f"{folder}/{name}")
-        slack = reported.where("hash IS NULL").agg(F.sum("excess")).first()[0] or 0
-        return _filter_of(reported.where("hash IS NOT NULL").groupBy("hash").agg(F.sum("excess").alias("most")).where(c("most") >= min_count - slack))
-
-    short = frequent_in("pairs", None)
-    counted = _counted(texts, short | frequent_in("longer", short), max_words)
+
+    def frequent_in(pairs: np.ndarray | None) -> np.ndarray:
+        # A run of texts has each phrase once, so adding up before the shuffle would save nothing.
+        counts = _hash_counts(texts, max_words, shard_bytes, pairs).repartition("hash")
+        return _filter_of(counts.groupBy("hash").agg(F.sum("count").alias("most")).where(c("most") >= min_count))
+
+    short = frequent_in(None)
+    counted = _counted(texts, short | frequent_in(short), max_words)
     (counted.groupBy("lang", "phrase", "words").agg(F.sum("count").alias("a")).where((c("a") >= min_count) | (c("words") == 0))
      .write.parquet(f"{folder}/frequent"))
     frequent = spark.read.parquet(f"{folder}/frequent")

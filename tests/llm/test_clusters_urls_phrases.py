@@ -130,3 +130,15 @@ def test_phrases_equal_a_plain_count(spark, shard_bytes):
     want = plain_phrases(rows, 8, 50)
     assert {tuple(r) for r in found} == want and len(found) == len(want) > 100
     assert phrases.collocations(table.limit(0)).collect() == []
+
+
+def test_rows_counted_by_hash_grow_in_proportion_to_the_texts(spark):
+    rng = random.Random(9)
+    texts = [(" ".join(f"w{rng.randrange(3_000)}" for _ in range(20)), "en") for _ in range(2_000)]
+    found = []
+    for rows in (texts[:500], texts):
+        table = spark.createDataFrame(rows, "text string, lang string").coalesce(1)
+        counts = phrases._hash_counts(table, 4, 1_000, None).toPandas()
+        assert counts["count"].sum() == len(rows) * (20 + 19)  # every word and every pair
+        found.append(len(counts))
+    assert 3.9 < found[1] / found[0] < 4.1
