@@ -2,15 +2,17 @@
 operators on small tables. All texts and chat turns are made up for the tests."""
 
 import hashlib
+import itertools
 import os
 import random
 import zlib
+from array import array
 from collections import defaultdict
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from barsmith.llm import chat, decontaminate, language, packing, quality, training_order
+from barsmith.llm import chat, decontaminate, language, packing, quality, tokens, training_order
 from barsmith.llm.tokens import default_file
 
 rng = random.Random(1)
@@ -26,6 +28,21 @@ def token_ids(text):
     return [*Tokenizer.from_file(default_file()).encode(text or "", add_special_tokens=False).ids, 1]
 
 
+def test_words_in_use_are_tokenised_once_however_many_others_there_are(monkeypatch):
+    made = []
+    monkeypatch.setattr(tokens, "MAX_WORDS", 50)
+    monkeypatch.setattr(tokens, "array", lambda kind, ids: made.append(list(ids)) or array(kind, ids))
+    text = " ".join(f"common {''.join(other)}" for other in itertools.product("qxzjk", repeat=4))
+    assert tokens.WordTokenizer(default_file()).encode(text) == array("I", token_ids(text)[:-1]).tobytes()
+    assert made.count(token_ids("common")[:-1]) == 1
+
+
+def test_words_with_signs_equal_the_tokenizer():
+    words = tokens.WordTokenizer(default_file())
+    for text in ("Don't 'LL x's' ''s dogs'. a_b __ É, straße... 3,50 a<|", "a<|endoftext|>b <|ENDOFTEXT|>", "’Tis “É”, ΟΔΟΣ. e\u0301", "a\x1cb\x85c"):
+        assert words.encode(text) == array("I", token_ids(text)[:-1]).tobytes()
+
+
 def test_permutation_hits_every_slot_once():
     for n in (1, 2, 3, 17, 64, 1000):
         slots = training_order.permuted(np.arange(n), n, seed=7)
